@@ -35,6 +35,13 @@ def delay_report(means: DataFrame, label_zone: str = _D.label_zone, key: str = "
     )
 
 
+def _in_slot(label: str):
+    def pred(x):
+        return x["slot"] == label
+
+    return pred
+
+
 def reason_report(top: DataFrame, label_zone: str = _D.label_zone, slots=SLOTS) -> DataFrame:
     """``horizon, window_start, line`` from ``horizon, window_start, slot, reason, n``.
 
@@ -49,7 +56,5 @@ def reason_report(top: DataFrame, label_zone: str = _D.label_zone, slots=SLOTS)
     parts = [format_label("window_start", label_zone)]
     for label, _, _ in slots:
         parts.append(F.lit(label))
-        parts.append(
-            F.transform(F.filter("_items", lambda x, lab=label: x["slot"] == lab), lambda x: x["reason"])
-        )
+        parts.append(F.transform(F.filter("_items", _in_slot(label)), lambda x: x["reason"]))
     return grouped.select("horizon", "window_start", F.concat_ws(", ", *parts).alias("line"))
