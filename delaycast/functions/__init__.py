@@ -7,7 +7,7 @@ from delaycast.functions.durations import (
     with_durations,
 )
 from delaycast.functions.slots import slot_of_minute
-from delaycast.functions.text import double_text
+from delaycast.functions.text import with_double_text
 from delaycast.functions.times import (
     epoch_millis,
     format_label,
@@ -20,7 +20,6 @@ from delaycast.functions.times import (
 )
 
 __all__ = [
-    "double_text",
     "duration_minutes",
     "duration_rule",
     "epoch_millis",
@@ -33,5 +32,6 @@ __all__ = [
     "minutes_for_rule",
     "slot_of_minute",
     "window_start",
+    "with_double_text",
     "with_durations",
 ]

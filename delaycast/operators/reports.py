@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaycast.config import SLOTS, Defaults
-from delaycast.functions.text import double_text
+from delaycast.functions.text import with_double_text
 from delaycast.functions.times import format_label
 
 _D = Defaults()
@@ -23,9 +23,8 @@ def delay_report(means: DataFrame, label_zone: str = _D.label_zone, key: str = "
     ``line`` is the window start as ``yyyy-MM-ddTHH:mm:ss`` in ``label_zone``,
     then ``, AREA, mean`` for every area, ordered by area.
     """
-    items = means.select(
-        "horizon", "window_start", F.struct(F.col(key).alias("k"), double_text("mean_delay").alias("v")).alias("_i")
-    )
+    texts = with_double_text(means.select("horizon", "window_start", F.col(key).alias("k"), "mean_delay"), "mean_delay", "v")
+    items = texts.select("horizon", "window_start", F.struct("k", "v").alias("_i"))
     grouped = items.groupBy("horizon", "window_start").agg(F.array_sort(F.collect_list("_i")).alias("_items"))
     pairs = F.flatten(F.transform("_items", lambda x: F.array(x["k"], x["v"])))
     return grouped.select(

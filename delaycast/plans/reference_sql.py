@@ -436,3 +436,54 @@ ARRIVAL_LAGS_SQL = f"""
 WITH {_DELAY_EVENTS}
 SELECT "partition", (epoch_us("timestamp") - epoch_us(event_ts)) / 1e6 AS lag_s FROM ev
 """
+
+# Live jobs with one trigger per UTC day of message time: a row arriving on day
+# d is dropped for a horizon when its window ends at or before M(d-1), the
+# largest event time of earlier days; windows ending after the largest event
+# time are never emitted.
+_TRIGGER_WATERMARKS = """
+dd AS (SELECT *, CAST(floor(epoch("timestamp") / 86400) AS BIGINT) AS day FROM ev),
+dm AS (SELECT day, max(event_ts) AS m FROM dd GROUP BY day),
+mp AS (SELECT day, max(m) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m_prev FROM dm),
+fin AS (SELECT max(event_ts) AS m_final FROM ev)
+"""
+
+
+def _kept(sizes, cols: str, src: str = "dd") -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS horizon, {_win('event_ts', secs)} AS window_start, {cols} "
+        f"FROM {src} JOIN mp USING (day), fin "
+        f"WHERE (m_prev IS NULL OR {_win('event_ts', secs)} + INTERVAL ({secs}) SECOND > m_prev) "
+        f"AND {_win('event_ts', secs)} + INTERVAL ({secs}) SECOND <= m_final"
+        for name, secs in sizes
+    )
+
+
+MEAN_DELAY_STREAM_SQL = f"""
+WITH {_DELAY_EVENTS}, {_TRIGGER_WATERMARKS},
+kept AS ({_kept(_MEAN_SIZES, "area, delay_min")})
+SELECT horizon, window_start, area, avg(delay_min) AS mean_delay FROM kept GROUP BY ALL
+"""
+
+TOP_REASONS_STREAM_SQL = f"""
+WITH {_REASON_EVENTS}, ev2 AS (SELECT ev.*, r."timestamp" FROM ev JOIN reason_messages r USING ("partition", "offset")
+                            WHERE ev.event_ts IS NOT NULL),
+dd AS (SELECT *, CAST(floor(epoch("timestamp") / 86400) AS BIGINT) AS day, {_slot('occurred_on')} AS slot FROM ev2),
+dm AS (SELECT day, max(event_ts) AS m FROM dd GROUP BY day),
+mp AS (SELECT day, max(m) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m_prev FROM dm),
+fin AS (SELECT max(event_ts) AS m_final FROM ev2),
+kept AS ({_kept(_TOP_SIZES, "slot, reason")}),
+c AS (SELECT horizon, window_start, slot, reason, count(*) AS n FROM kept WHERE slot IS NOT NULL GROUP BY ALL)
+{_top3("SELECT * FROM c")}
+"""
+
+LATE_EVENTS_DROPPED_SQL = f"""
+WITH {_DELAY_EVENTS},
+o AS (SELECT *, max(event_ts) OVER (ORDER BY "timestamp", "partition", "offset"
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm FROM ev),
+h AS (SELECT * FROM (VALUES ('1 day', 86400), ('7 days', 604800), ('30 days', 2592000)) t(horizon, size)),
+x AS (SELECT horizon, make_timestamp(epoch_us(event_ts) - epoch_us(event_ts) % (CAST(size AS BIGINT) * 1000000)) AS window_start,
+             size, wm FROM o, h)
+SELECT horizon, window_start, count(*) AS n_late FROM x
+WHERE window_start + to_seconds(size) <= wm GROUP BY ALL
+"""

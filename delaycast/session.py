@@ -34,3 +34,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's written tables, below the checkpoint folder."""
     return f"{checkpoint_root(spark)}/delaycast-runs/{name}-{uuid.uuid4().hex}"
+
+
+def posix_path(path: str) -> str:
+    """A ``file:`` URI or plain path as a POSIX path; other schemes are refused."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    if "://" in path:
+        raise ValueError(f"{path} is not a POSIX path; this step needs a local or mounted folder")
+    return path

@@ -50,3 +50,9 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_equals_reference_sql(spark, sf001, name, job, sql):
     assert_same(job(spark, sf001), duck(sf001), sql)
+
+
+def test_late_events_dropped_equals_reference_sql(spark, sf001):
+    from delaycast.plans import analysis
+
+    assert_same(analysis.late_events_dropped(spark, sf001), duck(sf001), ref.LATE_EVENTS_DROPPED_SQL)
