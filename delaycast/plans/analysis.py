@@ -152,7 +152,7 @@ def predict_delay_minutes(spark: SparkSession, base_dir: str, seed: int = 11) ->
     data = delay_model_inputs(spark, base_dir)
     train, test = data.randomSplit([0.8, 0.2], seed=seed)
     model = models.fit_delay_model(train)
-    return model.transform(test).select("row_id", "area", "reason", "company", "delay_min", "prediction")
+    return models.predict_minutes(model, test).select("row_id", "area", "reason", "company", "delay_min", "prediction")
 
 
 def forecast_daily_incidents(

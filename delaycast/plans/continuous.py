@@ -141,9 +141,15 @@ def _daily_replay(messages: DataFrame, decoded: DataFrame, horizon_seconds: list
 def run_mean_delay_stream(
     spark: SparkSession, base_dir: str, runs: int = 1, state_partitions: int | None = 1, root: str | None = None
 ) -> str:
-    """Replay the delay feed through the live mean-delay job, one UTC day per trigger; returns its output folder."""
+    """Replay the stored delay feed through the live mean-delay job; returns its output folder."""
+    return replay_mean_delay(spark, tables.delay_messages(spark, base_dir), runs, state_partitions, root)
+
+
+def replay_mean_delay(
+    spark: SparkSession, messages: DataFrame, runs: int = 1, state_partitions: int | None = 1, root: str | None = None
+) -> str:
+    """Replay delay messages through the live mean-delay job, one UTC day of arrival per trigger."""
     root = root or run_folder(spark, "mean_delay_stream")
-    messages = tables.delay_messages(spark, base_dir)
     decoded = feeds.decode_delay_feed(messages, keep=("timestamp",))
     replay = _daily_replay(messages, decoded, [s for _, s, _ in MEAN_DELAY_HORIZONS], f"{root}/replay")
     out, ck = f"{root}/out", f"{root}/checkpoint"
@@ -170,9 +176,15 @@ def mean_delay_stream_restart(spark: SparkSession, base_dir: str, runs: int = 3)
 def run_top_reasons_stream(
     spark: SparkSession, base_dir: str, runs: int = 1, state_partitions: int | None = 1, root: str | None = None
 ) -> str:
-    """Replay the cause feed through the live top-cause job, one UTC day per trigger; returns its output folder."""
+    """Replay the stored cause feed through the live top-cause job; returns its output folder."""
+    return replay_top_reasons(spark, tables.reason_messages(spark, base_dir), runs, state_partitions, root)
+
+
+def replay_top_reasons(
+    spark: SparkSession, messages: DataFrame, runs: int = 1, state_partitions: int | None = 1, root: str | None = None
+) -> str:
+    """Replay cause messages through the live top-cause job, one UTC day of arrival per trigger."""
     root = root or run_folder(spark, "top_reasons_stream")
-    messages = tables.reason_messages(spark, base_dir)
     decoded = feeds.decode_reason_feed(messages, keep=("timestamp",))
     replay = _daily_replay(messages, decoded, [s for _, s, _ in TOP_REASON_HORIZONS], f"{root}/replay")
     out, ck = f"{root}/out", f"{root}/checkpoint"
