@@ -5,13 +5,15 @@ previous event. A plain window partitioned by key would sort all of one key's
 events in one task; a single bus (or any key) may hold a large share of the
 data, so the work is split by key and time bucket instead:
 
-1. per (key, bucket): first and last event, so each bucket learns the last
-   event before it (a table bounded by the time span per key);
-2. inside each (key, bucket): the previous event, the session-start flags and
-   the latest start so far;
-3. per (key, bucket): the latest start, carried forward across buckets to rows
-   whose session began in an earlier bucket;
-4. one aggregate per (key, session start).
+1. inside each (key, bucket), in time order: the gap to the previous event of
+   the bucket, which marks the starts after the bucket's first event, and the
+   latest such start so far;
+2. per (key, bucket) a summary: first and last event and latest start, and,
+   over the summaries of one key in bucket order (a table bounded by the time
+   span, not by the data), whether the bucket's first event starts a session
+   and which start is carried in from earlier buckets;
+3. one join of the rows with their bucket's summary gives each row its session
+   start, and one aggregate per (key, session start) the sessions.
 """
 
 from __future__ import annotations
@@ -27,31 +29,31 @@ def sessionize(
     gap_us = gap_seconds * 1_000_000
     ev = events.select(key, ts).withColumn("_b", F.floor(F.unix_micros(ts) / (bucket_seconds * 1_000_000)))
 
-    by_key = Window.partitionBy(key).orderBy("_b")
-    buckets = ev.groupBy(key, "_b").agg(F.max(ts).alias("_bmax"))
-    buckets = buckets.select(key, "_b", F.lag("_bmax").over(by_key).alias("_prev_bucket_max"))
-
     in_bucket = Window.partitionBy(key, "_b").orderBy(ts)
-    rows = ev.join(buckets, [key, "_b"])
-    prev = F.coalesce(F.lag(ts).over(in_bucket), F.col("_prev_bucket_max"))
-    rows = rows.withColumn(
-        "_is_start", prev.isNull() | ((F.unix_micros(ts) - F.unix_micros(prev)) > gap_us)
-    )
+    prev = F.lag(ts).over(in_bucket)
+    starts_here = prev.isNotNull() & ((F.unix_micros(ts) - F.unix_micros(prev)) > gap_us)
+    rows = ev.withColumn("_start", F.when(starts_here, F.col(ts)))
     rows = rows.withColumn(
-        "_local_start",
-        F.max(F.when(F.col("_is_start"), F.col(ts))).over(
-            in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ),
+        "_local_start", F.max("_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
 
-    starts = rows.groupBy(key, "_b").agg(F.max(F.when(F.col("_is_start"), F.col(ts))).alias("_last_start"))
-    starts = starts.select(
+    buckets = rows.groupBy(key, "_b").agg(
+        F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.max("_start").alias("_last_local_start")
+    )
+    by_key = Window.partitionBy(key).orderBy("_b")
+    prev_last = F.lag("_last").over(by_key)
+    first_starts = prev_last.isNull() | ((F.unix_micros("_first") - F.unix_micros(prev_last)) > gap_us)
+    buckets = buckets.withColumn("_first_start", F.when(first_starts, F.col("_first")))
+    buckets = buckets.withColumn("_latest", F.coalesce("_last_local_start", "_first_start"))
+    buckets = buckets.select(
         key,
         "_b",
-        F.max("_last_start").over(by_key.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
+        "_first_start",
+        F.max("_latest").over(by_key.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
     )
-    rows = rows.join(starts, [key, "_b"])
-    rows = rows.withColumn("session_start", F.coalesce("_local_start", "_carry"))
-    return rows.groupBy(key, "session_start").agg(
+
+    joined = rows.join(buckets, [key, "_b"])
+    session_start = F.coalesce("_local_start", "_first_start", "_carry")
+    return joined.groupBy(F.col(key), session_start.alias("session_start")).agg(
         F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("n")
     )
