@@ -11,6 +11,7 @@ State-store partitions are fixed when a checkpoint is created; the jobs take
 
 from __future__ import annotations
 
+import os
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from delaycast.config import MEAN_DELAY_HORIZONS, TOP_REASON_HORIZONS, Defaults
 from delaycast.plans.analysis import REPORT_KEY, REPORT_PAYLOAD, REPORT_VERSION
 from delaycast.operators.cleaning import not_header, present
-from delaycast.session import run_folder
+from delaycast.session import posix_path, run_folder
 from delaycast.sources import feeds, tables
 from delaycast.sources.export import split_fields
 from delaycast.sources.tables import EXPORT_LINE_SCHEMA
@@ -48,13 +49,20 @@ def _release_points(n_groups: int, runs: int) -> list[int]:
 
 
 def _replay_runs(spark, replay: FeedReplay, runs: int, start_job, state_partitions: int | None) -> None:
+    """Release the replay in ``runs`` steps; after each, run the job(s) to the end of the input.
+
+    ``start_job`` returns one query or a list of queries that run side by side.
+    """
     for upto in _release_points(replay.n_groups, runs):
         replay.release(upto)
         with _shuffle_partitions(spark, state_partitions):
-            query = start_job()
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
+            started = start_job()
+        queries = started if isinstance(started, list) else [started]
+        for query in queries:
+            query.awaitTermination()
+        for query in queries:
+            if query.exception() is not None:
+                raise query.exception()
 
 
 # Landing jobs take no trigger boundaries from their input, so history is
@@ -148,29 +156,54 @@ def run_mean_delay_stream(
 def replay_mean_delay(
     spark: SparkSession, messages: DataFrame, runs: int = 1, state_partitions: int | None = 1, root: str | None = None
 ) -> str:
-    """Replay delay messages through the live mean-delay job, one UTC day of arrival per trigger."""
+    """Replay delay messages through the live mean-delay job, one UTC day of arrival per trigger.
+
+    Each horizon runs as its own query (own state and checkpoint) over the same
+    replayed feed, side by side; returns the output folder.
+    """
     root = root or run_folder(spark, "mean_delay_stream")
     decoded = feeds.decode_delay_feed(messages, keep=("timestamp",))
     replay = _daily_replay(messages, decoded, [s for _, s, _ in MEAN_DELAY_HORIZONS], f"{root}/replay")
-    out, ck = f"{root}/out", f"{root}/checkpoint"
 
     def start():
-        return jobs.start_mean_delay_job(_message_stream(spark, replay, _D.delay_topic), out, ck, available_now=True)
+        return [
+            jobs.start_mean_delay_job(
+                _message_stream(spark, replay, _D.delay_topic), f"{root}/out/{i}", f"{root}/checkpoint/{i}",
+                horizons=[h], available_now=True,
+            )
+            for i, h in enumerate(MEAN_DELAY_HORIZONS)
+        ]
 
     _replay_runs(spark, replay, runs, start, state_partitions)
-    return out
+    return f"{root}/out"
+
+
+def emitted(spark: SparkSession, out: str, n_horizons: int) -> DataFrame:
+    """Rows emitted by the per-horizon queries of a replayed live job."""
+    parts = [jobs.emitted_rows(spark, f"{out}/{i}") for i in range(n_horizons) if _has_rows(f"{out}/{i}")]
+    if not parts:
+        raise RuntimeError(f"no rows were emitted under {out}")
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
+
+
+def _has_rows(out_root: str) -> bool:
+    return os.path.isdir(posix_path(f"{out_root}/rows"))
 
 
 def mean_delay_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Closed-window area means the live mean-delay job emits over the whole delay feed."""
     out = run_mean_delay_stream(spark, base_dir)
-    return jobs.emitted_rows(spark, out).select("horizon", "window_start", "area", "mean_delay")
+    return emitted(spark, out, len(MEAN_DELAY_HORIZONS)).select("horizon", "window_start", "area", "mean_delay")
 
 
 def mean_delay_stream_restart(spark: SparkSession, base_dir: str, runs: int = 3) -> DataFrame:
     """As ``mean_delay_stream``, stopped and restarted on its checkpoint between replayed days."""
     out = run_mean_delay_stream(spark, base_dir, runs=runs)
-    return jobs.emitted_rows(spark, out).select("horizon", "window_start", "area", "mean_delay").distinct()
+    rows = emitted(spark, out, len(MEAN_DELAY_HORIZONS))
+    return rows.select("horizon", "window_start", "area", "mean_delay").distinct()
 
 
 def run_top_reasons_stream(
@@ -183,29 +216,39 @@ def run_top_reasons_stream(
 def replay_top_reasons(
     spark: SparkSession, messages: DataFrame, runs: int = 1, state_partitions: int | None = 1, root: str | None = None
 ) -> str:
-    """Replay cause messages through the live top-cause job, one UTC day of arrival per trigger."""
+    """Replay cause messages through the live top-cause job, one UTC day of arrival per trigger.
+
+    Each horizon runs as its own query over the same replayed feed; returns the
+    output folder.
+    """
     root = root or run_folder(spark, "top_reasons_stream")
     decoded = feeds.decode_reason_feed(messages, keep=("timestamp",))
     replay = _daily_replay(messages, decoded, [s for _, s, _ in TOP_REASON_HORIZONS], f"{root}/replay")
-    out, ck = f"{root}/out", f"{root}/checkpoint"
 
     def start():
-        return jobs.start_top_reasons_job(_message_stream(spark, replay, _D.reason_topic), out, ck, available_now=True)
+        return [
+            jobs.start_top_reasons_job(
+                _message_stream(spark, replay, _D.reason_topic), f"{root}/out/{i}", f"{root}/checkpoint/{i}",
+                horizons=[h], available_now=True,
+            )
+            for i, h in enumerate(TOP_REASON_HORIZONS)
+        ]
 
     _replay_runs(spark, replay, runs, start, state_partitions)
-    return out
+    return f"{root}/out"
 
 
 def top_reasons_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top three causes per slot of every closed window the live top-cause job emits."""
     out = run_top_reasons_stream(spark, base_dir)
-    return jobs.emitted_rows(spark, out).select("horizon", "window_start", "slot", "reason", "n")
+    return emitted(spark, out, len(TOP_REASON_HORIZONS)).select("horizon", "window_start", "slot", "reason", "n")
 
 
 def top_reasons_stream_restart(spark: SparkSession, base_dir: str, runs: int = 3) -> DataFrame:
     """As ``top_reasons_stream``, stopped and restarted on its checkpoint between replayed days."""
     out = run_top_reasons_stream(spark, base_dir, runs=runs)
-    return jobs.emitted_rows(spark, out).select("horizon", "window_start", "slot", "reason", "n").distinct()
+    rows = emitted(spark, out, len(TOP_REASON_HORIZONS))
+    return rows.select("horizon", "window_start", "slot", "reason", "n").distinct()
 
 
 def export_report_versions(lines: DataFrame) -> DataFrame:
