@@ -14,9 +14,25 @@ MESSAGE_SCHEMA = (
 EXPORT_LINE_SCHEMA = "line_id BIGINT, file_name STRING, line_no INT, line STRING"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``{base_dir}/{name}.parquet``."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read table ``name`` stored as ``{base_dir}/{name}.parquet``.
+
+    With ``spread``, an input stored in fewer splits than the session's default
+    parallelism (a small table in one row group) is spread over that many
+    partitions, so the per-row text work that follows uses every core. Column
+    pruning and filters still reach the scan. Inputs with enough splits, as
+    any large table has, are returned as they are.
+    """
+    df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    return spread_small_input(df) if spread else df
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """``df`` round-robin repartitioned to the default parallelism if it has fewer partitions."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def incident_rows(spark: SparkSession, base_dir: str) -> DataFrame:
