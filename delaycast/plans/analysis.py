@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaycast.config import MEAN_DELAY_HORIZONS, TOP_REASON_HORIZONS, Defaults
-from delaycast.functions.times import local_date_from_text
+from delaycast.functions.times import local_date_from_text, window_start
 from delaycast.operators import cleaning, models
 from delaycast.operators.components import connected_components
 from delaycast.operators.ingest import publish_delay_feed
@@ -164,3 +164,34 @@ def forecast_daily_incidents(
     daily = models.daily_counts(events)
     last_date = daily.agg(F.max("local_date")).first()[0]
     return models.forecast_daily_counts(daily, last_date, horizon_days, weeks)
+
+
+def students_on_delayed_buses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC day and area: accepted delay records and the students on board.
+
+    Student counts are read only when the field is all ASCII digits; other
+    values leave the record out of the sum (``n_counted`` says how many
+    records carried a count).
+    """
+    events = batch.export_delay_events(spark, base_dir, extra=("number_of_students_on_the_bus",))
+    digits = F.col("number_of_students_on_the_bus").rlike(r"\A[0-9]+\z")
+    students = F.when(digits, F.col("number_of_students_on_the_bus").try_cast("long"))
+    return events.groupBy(window_start("event_ts", 86_400).alias("window_start"), "area").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(students).alias("n_counted"),
+        F.coalesce(F.sum(students), F.lit(0)).alias("students"),
+    )
+
+
+def breakdown_share_by_company(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per company and school year: records, breakdowns and their share of the records.
+
+    Non-header records; company and school year exactly as written (NULL forms
+    its own group); a breakdown is ``breakdown_or_running_late`` = 'Breakdown'.
+    """
+    rows = tables.incident_rows(spark, base_dir).where(cleaning.not_header())
+    is_breakdown = F.col("breakdown_or_running_late") == "Breakdown"
+    agg = rows.groupBy(F.col("bus_company_name").alias("company"), "school_year").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(is_breakdown, 1)).alias("n_breakdown")
+    )
+    return agg.withColumn("share", F.col("n_breakdown") / F.col("n"))

@@ -487,3 +487,18 @@ x AS (SELECT horizon, make_timestamp(epoch_us(event_ts) - epoch_us(event_ts) % (
 SELECT horizon, window_start, count(*) AS n_late FROM x
 WHERE window_start + to_seconds(size) <= wm GROUP BY ALL
 """
+
+STUDENTS_ON_DELAYED_BUSES_SQL = f"""
+WITH {_EXPORT_DELAY.replace("bus_no, bus_company_name,", "bus_no, bus_company_name, number_of_students_on_the_bus AS students_text,")},
+s AS (SELECT *, CASE WHEN regexp_full_match(students_text, '[0-9]+') THEN TRY_CAST(students_text AS BIGINT) END AS st FROM ev)
+SELECT {_win('event_ts', 86_400)} AS window_start, area, count(*) AS n, count(st) AS n_counted,
+       coalesce(sum(st), 0) AS students
+FROM s GROUP BY ALL
+"""
+
+BREAKDOWN_SHARE_BY_COMPANY_SQL = f"""
+SELECT bus_company_name AS company, school_year, count(*) AS n,
+       count(*) FILTER (WHERE breakdown_or_running_late = 'Breakdown') AS n_breakdown,
+       count(*) FILTER (WHERE breakdown_or_running_late = 'Breakdown') / count(*) AS share
+FROM incident_rows WHERE {_NOT_HEADER} GROUP BY ALL
+"""

@@ -56,3 +56,11 @@ def test_late_events_dropped_equals_reference_sql(spark, sf001):
     from delaycast.plans import analysis
 
     assert_same(analysis.late_events_dropped(spark, sf001), duck(sf001), ref.LATE_EVENTS_DROPPED_SQL)
+
+
+def test_added_export_summaries_equal_reference_sql(spark, sf001):
+    from delaycast.plans import analysis
+
+    con = duck(sf001)
+    assert_same(analysis.students_on_delayed_buses(spark, sf001), con, ref.STUDENTS_ON_DELAYED_BUSES_SQL)
+    assert_same(analysis.breakdown_share_by_company(spark, sf001), con, ref.BREAKDOWN_SHARE_BY_COMPANY_SQL)
