@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaycast.config import MEAN_DELAY_HORIZONS, TOP_REASON_HORIZONS, Defaults
-from delaycast.plans.analysis import REPORT_KEY, REPORT_PAYLOAD, REPORT_VERSION
+from delaycast.plans.analysis import REPORT_KEY, REPORT_PAYLOAD
 from delaycast.operators.cleaning import not_header, present
 from delaycast.session import posix_path, run_folder
 from delaycast.sources import feeds, tables
