@@ -99,14 +99,27 @@ def duration_rule_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- ingest
 
 
-def publish_delay_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Delay messages (``key, value``) for every accepted export record."""
-    return ingest.publish_delay_feed(tables.incident_rows(spark, base_dir))
-
-
-def publish_reason_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cause messages (``key, value``) for every export record with a time and a cause."""
-    return ingest.publish_reason_feed(tables.incident_rows(spark, base_dir))
+def _published(spark: SparkSession, msgs: DataFrame, topic: str, out_path: str | None, name: str) -> DataFrame:
+    path = out_path or run_folder(spark, name)
+    feeds.write_messages(msgs, topic, path=path)
+    back = spark.read.parquet(path).where(F.col("topic") == topic)
+    return back.select(feeds.utf8_text(F.col("key")).alias("key"), feeds.utf8_text(F.col("value")).alias("value"))
+
+
+def publish_delay_feed(
+    spark: SparkSession, base_dir: str, topic: str = _D.delay_topic, out_path: str | None = None
+) -> DataFrame:
+    """Publish a delay message (``key, value``) per accepted export record to a message table; read it back."""
+    msgs = ingest.publish_delay_feed(tables.incident_rows(spark, base_dir))
+    return _published(spark, msgs, topic, out_path, "delay_feed")
+
+
+def publish_reason_feed(
+    spark: SparkSession, base_dir: str, topic: str = _D.reason_topic, out_path: str | None = None
+) -> DataFrame:
+    """Publish a cause message per export record with a time and a cause to a message table; read it back."""
+    msgs = ingest.publish_reason_feed(tables.incident_rows(spark, base_dir))
+    return _published(spark, msgs, topic, out_path, "reason_feed")
 
 
 def publish_feeds_from_files(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:

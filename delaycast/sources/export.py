@@ -9,10 +9,11 @@ field is the empty string.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from delaycast.config import EXPORT_FIELDS
+from delaycast.session import checkpoint_root
 
 # Positions of the four fields the two feeds use.
 REASON_POS = EXPORT_FIELDS.index("reason")
@@ -62,14 +63,36 @@ def scan_incidents(lines: DataFrame) -> DataFrame:
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder of raw export files as ``file_name, line`` rows.
-
-    Files are read as text split on ``\\n`` only, so a stray ``\\r`` inside a
-    line or a quote never changes the record boundaries. Combine with
-    ``split_fields`` or ``scan_incidents``-style projections for the fields.
+    """Read a folder of raw export files as ``file_name, line_no, line`` rows.
+
+    Files are read as text split on ``\n`` only, so a stray ``\r`` or a quote
+    never changes record boundaries (``line_pieces`` drops one final ``\r``).
+    The line reader drops a UTF-8 byte-order mark at the start of a file; only
+    header lines carry one, and headers are recognised by their time field.
+    Line numbers are exact and computed in parallel: a text split keeps its
+    file's order, so each split's row count, summed over the earlier splits of
+    the same file (a table of one row per split), plus the row's index inside
+    its split gives the line number.
     """
-    return (
+    checkpoint_root(spark)
+    raw = (
         spark.read.option("lineSep", "\n")
         .text(path)
-        .select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+        .select(
+            F.col("_metadata.file_path").alias("_path"),
+            F.col("_metadata.file_name").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.col("value").alias("line"),
+            F.spark_partition_id().alias("_pid"),
+            F.monotonically_increasing_id().alias("_mid"),
+        )
+        .checkpoint()
+    )
+    splits = raw.groupBy("_path", "_block", "_pid").agg(F.count(F.lit(1)).alias("_rows"), F.min("_mid").alias("_first"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select(
+        "_path", "_block", "_pid", "_first", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")
     )
+    numbered = raw.join(splits, ["_path", "_block", "_pid"])
+    line_no = (F.col("_before") + (F.col("_mid") - F.col("_first")) + 1).cast("int")
+    return numbered.select("file_name", line_no.alias("line_no"), "line")

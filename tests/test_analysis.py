@@ -202,3 +202,31 @@ def test_forecast_beats_last_value_on_held_out_weeks(spark, sf001):
     assert model_mae <= naive_mae
     full = analysis.forecast_daily_incidents(spark, sf001)
     assert full.count() == 28 * full.select("area").distinct().count()
+
+
+def test_export_files_read_back_with_exact_line_numbers(spark, sf001, scratch_dir):
+    import os
+
+    from delaycast.sources.export import read_export_files
+
+    lines = spark.read.parquet(f"{sf001}/export_lines.parquet").toPandas()
+    # A few typed durations end in a newline, which a line-delimited file cannot
+    # hold inside a line; both sides carry a placeholder for it instead.
+    lines["line"] = lines["line"].str.replace("\n", "\x01", regex=False)
+    folder = os.path.join(scratch_dir, "export_files")
+    os.makedirs(folder)
+    for name, g in lines.groupby("file_name"):
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+            f.write("\n".join(g.sort_values("line_no")["line"]) + "\n")
+    # Small splits, so files span several partitions.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        got = spark_rows(read_export_files(spark, folder))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    # The line reader drops a byte-order mark at the start of a file.
+    expected = sorted(
+        ((r.file_name, r.line_no, r.line.lstrip("\ufeff") if r.line_no == 1 else r.line) for r in lines.itertuples()),
+        key=repr,
+    )
+    assert got == expected
