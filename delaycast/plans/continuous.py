@@ -70,8 +70,8 @@ def _replay_runs(spark, replay: FeedReplay, runs: int, start_job, state_partitio
 LANDING_GROUP_SECONDS = 120 * 86_400
 
 
-def _message_stream(spark: SparkSession, replay: FeedReplay, topic: str, per_trigger: int | None = 1) -> DataFrame:
-    options = {} if per_trigger is None else {"maxFilesPerTrigger": str(per_trigger)}
+def _message_stream(spark: SparkSession, replay: FeedReplay, topic: str, one_group: bool = True) -> DataFrame:
+    options = {"maxFilesPerTrigger": str(replay.files_per_trigger)} if one_group else {}
     return feeds.read_feed(spark, topic, path=replay.feed_path, options=options)
 
 
@@ -90,7 +90,7 @@ def read_feed(spark: SparkSession, base_dir: str, topic: str = _D.delay_topic, r
     out, ck = f"{root}/landed", f"{root}/checkpoint"
 
     def start():
-        stream = _message_stream(spark, replay, topic, None).select("key", "value", "partition", "offset", "timestamp")
+        stream = _message_stream(spark, replay, topic, one_group=False).select("key", "value", "partition", "offset", "timestamp")
         return (
             stream.writeStream.format("parquet")
             .option("path", out)
@@ -111,7 +111,7 @@ def _feed_to_table(spark, base_dir, table, topic, decode, runs, name) -> DataFra
     out, ck = f"{root}/table", f"{root}/checkpoint"
 
     def start():
-        return jobs.start_feed_landing(_message_stream(spark, replay, topic, None), decode, out, ck, available_now=True)
+        return jobs.start_feed_landing(_message_stream(spark, replay, topic, one_group=False), decode, out, ck, available_now=True)
 
     _replay_runs(spark, replay, runs, start, None)
     return spark.read.parquet(out)
@@ -131,7 +131,9 @@ def feed_to_reason_table(spark: SparkSession, base_dir: str, runs: int = 2) -> D
     )
 
 
-def _daily_replay(messages: DataFrame, decoded: DataFrame, horizon_seconds: list[int], root: str) -> FeedReplay:
+def _daily_replay(
+    messages: DataFrame, decoded: DataFrame, horizon_seconds: list[int], root: str, rows_per_file: int = 2_000_000
+) -> FeedReplay:
     """Stage a feed for a replay with one UTC day of arrival time per trigger.
 
     Consecutive days share a trigger where that provably emits the same rows
@@ -143,7 +145,9 @@ def _daily_replay(messages: DataFrame, decoded: DataFrame, horizon_seconds: list
     staged = messages.withColumn("period", day).join(F.broadcast(triggers), "period", "left")
     # Days whose messages all fail to decode carry no events and cannot change
     # any result; they go with the first trigger.
-    return FeedReplay(staged.drop("period"), root, group=F.coalesce(F.col("trigger"), F.lit(0)))
+    return FeedReplay(
+        staged.drop("period"), root, group=F.coalesce(F.col("trigger"), F.lit(0)), rows_per_file=rows_per_file
+    )
 
 
 def run_mean_delay_stream(
@@ -154,7 +158,12 @@ def run_mean_delay_stream(
 
 
 def replay_mean_delay(
-    spark: SparkSession, messages: DataFrame, runs: int = 1, state_partitions: int | None = 1, root: str | None = None
+    spark: SparkSession,
+    messages: DataFrame,
+    runs: int = 1,
+    state_partitions: int | None = 1,
+    root: str | None = None,
+    rows_per_file: int = 2_000_000,
 ) -> str:
     """Replay delay messages through the live mean-delay job, one UTC day of arrival per trigger.
 
@@ -163,7 +172,7 @@ def replay_mean_delay(
     """
     root = root or run_folder(spark, "mean_delay_stream")
     decoded = feeds.decode_delay_feed(messages, keep=("timestamp",))
-    replay = _daily_replay(messages, decoded, [s for _, s, _ in MEAN_DELAY_HORIZONS], f"{root}/replay")
+    replay = _daily_replay(messages, decoded, [s for _, s, _ in MEAN_DELAY_HORIZONS], f"{root}/replay", rows_per_file)
 
     def start():
         return [
@@ -267,12 +276,16 @@ def incremental_export_merge(spark: SparkSession, base_dir: str, runs: int = 3)
     """
     root = run_folder(spark, "export_merge")
     lines = tables.export_lines(spark, base_dir)
-    replay = FeedReplay(lines, f"{root}/replay", group=F.col("file_name"), sort_cols=("line_no",), ticks=False)
+    replay = FeedReplay(lines, f"{root}/replay", group=F.col("file_name"), ticks=False)
     table_root, ck = f"{root}/table", f"{root}/checkpoint"
     version = ["last_updated_on", "line_id"]
 
     def start():
-        stream = spark.readStream.schema(EXPORT_LINE_SCHEMA).option("maxFilesPerTrigger", "1").parquet(replay.feed_path)
+        stream = (
+            spark.readStream.schema(EXPORT_LINE_SCHEMA)
+            .option("maxFilesPerTrigger", str(replay.files_per_trigger))
+            .parquet(replay.feed_path)
+        )
         return jobs.start_export_merge(
             export_report_versions(stream), table_root, ck, REPORT_KEY, version, REPORT_PAYLOAD, available_now=True
         )
