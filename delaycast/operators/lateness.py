@@ -23,7 +23,7 @@ def arrival_watermarks(
     events: DataFrame,
     order: tuple[str, ...] = ("timestamp", "partition", "offset"),
     ts: str = "event_ts",
-    chunk_seconds: int = 3_600,
+    chunk_seconds: int = 600,
 ) -> DataFrame:
     """``events`` plus ``watermark``: the largest ``ts`` of all rows earlier in ``order``."""
     first = order[0]
