@@ -7,9 +7,10 @@ Merging is a union with the stored table and a ``max`` of a struct per report,
 so it is commutative, associative and idempotent: batches can be applied in
 any grouping and re-applied without changing the table.
 
-Without a transactional table format, each merge writes a new version folder
-and readers take the newest one; a streaming merge names the version after
-the micro-batch, so a replayed batch rewrites the same version.
+Without a transactional table format, a batch merge writes a new version
+folder and readers take the newest one. A streaming merge appends each
+micro-batch as a delta named after the batch and compacts the deltas into a
+new version from time to time (``streaming.jobs.start_export_merge``).
 """
 
 from __future__ import annotations
@@ -42,3 +43,7 @@ def write_version(spark: SparkSession, table_root: str, version_no: int, merged:
 
 def version_path(table_root: str, version_no: int) -> str:
     return f"{table_root.rstrip('/')}/version={version_no:09d}"
+
+
+def delta_path(table_root: str, batch_no: int) -> str:
+    return f"{table_root.rstrip('/')}/deltas/batch={batch_no:09d}"

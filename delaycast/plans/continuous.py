@@ -268,14 +268,20 @@ def export_report_versions(lines: DataFrame) -> DataFrame:
     )
 
 
-def incremental_export_merge(spark: SparkSession, base_dir: str, runs: int = 3) -> DataFrame:
+def incremental_export_merge(
+    spark: SparkSession, base_dir: str, runs: int = 3, compact_every: int = 4
+) -> DataFrame:
     """Export files ingested as a stream in file-name order and merged into the report table.
 
     The files are replayed one per trigger and the job is stopped and
-    restarted between groups of files; the newest table version is returned.
+    restarted between groups of files; the merged table is returned.
     """
+    return merge_export_stream(spark, tables.export_lines(spark, base_dir), runs, compact_every)
+
+
+def merge_export_stream(spark: SparkSession, lines: DataFrame, runs: int = 3, compact_every: int = 4) -> DataFrame:
+    """Replay export lines one file per trigger through the streaming merge; return the merged table."""
     root = run_folder(spark, "export_merge")
-    lines = tables.export_lines(spark, base_dir)
     replay = FeedReplay(lines, f"{root}/replay", group=F.col("file_name"), ticks=False)
     table_root, ck = f"{root}/table", f"{root}/checkpoint"
     version = ["last_updated_on", "line_id"]
@@ -287,11 +293,12 @@ def incremental_export_merge(spark: SparkSession, base_dir: str, runs: int = 3)
             .parquet(replay.feed_path)
         )
         return jobs.start_export_merge(
-            export_report_versions(stream), table_root, ck, REPORT_KEY, version, REPORT_PAYLOAD, available_now=True
+            export_report_versions(stream), table_root, ck, REPORT_KEY, version, REPORT_PAYLOAD,
+            compact_every=compact_every, available_now=True,
         )
 
     _replay_runs(spark, replay, runs, start, None)
-    merged = jobs.latest_table(spark, table_root)
+    merged = jobs.latest_table(spark, table_root, REPORT_KEY, version, REPORT_PAYLOAD)
     if merged is None:
         return spark.createDataFrame([], "busbreakdown_id STRING, line_id BIGINT, last_updated_on STRING, how_long_delayed STRING")
     return merged.select("busbreakdown_id", "line_id", "last_updated_on", "how_long_delayed")

@@ -31,7 +31,7 @@ from delaycast.functions.slots import slot_of_minute
 from delaycast.functions.times import local_minute_of_day
 from delaycast.operators.ranking import top_k
 from delaycast.operators.reports import delay_report, reason_report
-from delaycast.operators.upsert import merge_latest, version_path
+from delaycast.operators.upsert import delta_path, latest_versions, version_path
 from delaycast.session import posix_path
 from delaycast.sources.feeds import decode_delay_feed, decode_reason_feed
 
@@ -219,21 +219,28 @@ def start_export_merge(
     version: list[str],
     payload: list[str],
     *,
+    compact_every: int = 16,
     available_now: bool = False,
     trigger_every: str | None = None,
 ) -> StreamingQuery:
-    """Merge each micro-batch of report versions into a versioned table.
-
-    Batch N reads version N-1 (the newest one below N) and writes version N,
-    so a replayed batch recomputes the same version and nothing is merged
-    twice; readers take the newest version.
+    """Merge each micro-batch of report versions into a stored table.
+
+    Batch N appends only its own rows, as delta N; every ``compact_every``
+    batches the newest compacted version and the deltas after it are merged
+    into version N. A batch therefore costs work in proportion to its own
+    rows, and the table is rewritten once per ``compact_every`` batches. The
+    merge keeps the latest version per key and is commutative and idempotent,
+    so a replayed batch that rewrites its delta changes nothing, and readers
+    (``latest_table``) merge the newest version with the later deltas.
     """
+    cols = [key] + version + payload
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        stored = latest_table(spark, table_root, below=batch_id)
-        merged = merge_latest(stored, batch, key, version, payload)
-        merged.write.mode("overwrite").parquet(version_path(table_root, batch_id))
+        batch.select(*cols).write.mode("overwrite").parquet(delta_path(table_root, batch_id))
+        if (batch_id + 1) % compact_every == 0:
+            merged = latest_table(spark, table_root, key, version, payload, upto=batch_id)
+            merged.write.mode("overwrite").parquet(version_path(table_root, batch_id))
 
     writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
     if available_now:
@@ -243,20 +250,30 @@ def start_export_merge(
     return writer.start()
 
 
-def _versions(table_root: str) -> list[int]:
+def _complete(table_root: str, prefix: str) -> list[int]:
     table_root = posix_path(table_root)
     if not os.path.isdir(table_root):
         return []
     out = []
     for d in os.listdir(table_root):
-        if d.startswith("version=") and os.path.exists(os.path.join(table_root, d, "_SUCCESS")):
+        if d.startswith(prefix) and os.path.exists(os.path.join(table_root, d, "_SUCCESS")):
             out.append(int(d.split("=", 1)[1]))
     return sorted(out)
 
 
-def latest_table(spark: SparkSession, table_root: str, below: int | None = None) -> DataFrame | None:
-    """Newest complete version of a versioned table (below ``below`` if given), or None."""
-    versions = [v for v in _versions(table_root) if below is None or v < below]
-    if not versions:
+def latest_table(
+    spark: SparkSession,
+    table_root: str,
+    key: str,
+    version: list[str],
+    payload: list[str],
+    upto: int | None = None,
+) -> DataFrame | None:
+    """The stored table as of batch ``upto`` (default: all): newest version merged with later deltas."""
+    versions = [v for v in _complete(table_root, "version=") if upto is None or v <= upto]
+    base = versions[-1] if versions else -1
+    deltas = [d for d in _complete(f"{table_root}/deltas", "batch=") if d > base and (upto is None or d <= upto)]
+    parts = ([version_path(table_root, base)] if versions else []) + [delta_path(table_root, d) for d in deltas]
+    if not parts:
         return None
-    return spark.read.parquet(version_path(table_root, versions[-1]))
+    return latest_versions(spark.read.parquet(*parts), key, version, payload)
