@@ -502,3 +502,24 @@ SELECT bus_company_name AS company, school_year, count(*) AS n,
        count(*) FILTER (WHERE breakdown_or_running_late = 'Breakdown') / count(*) AS share
 FROM incident_rows WHERE {_NOT_HEADER} GROUP BY ALL
 """
+
+# Report lines. DuckDB writes a double with the fewest digits that read back,
+# which is the report's layout for magnitudes in [0.001, 10 000 000) and zero.
+_LABEL = "strftime(window_start, '%Y-%m-%dT%H:%M:%S')"
+
+DELAY_REPORT_SQL = f"""
+WITH {_DELAY_EVENTS}, m AS ({_horizons_union(_MEAN_SIZES)})
+SELECT horizon, window_start,
+       {_LABEL} || string_agg(', ' || area || ', ' || CAST(mean_delay AS VARCHAR), '' ORDER BY area) AS line
+FROM m GROUP BY horizon, window_start
+"""
+
+REASON_REPORT_SQL = f"""
+WITH {_REASON_EVENTS}, t AS ({_top3(_counts(_TOP_SIZES))})
+SELECT horizon, window_start,
+       {_LABEL} || ', Slot A'
+       || coalesce(string_agg(', ' || reason, '' ORDER BY n DESC, reason) FILTER (WHERE slot = 'Slot A'), '')
+       || ', Slot B'
+       || coalesce(string_agg(', ' || reason, '' ORDER BY n DESC, reason) FILTER (WHERE slot = 'Slot B'), '') AS line
+FROM t GROUP BY horizon, window_start
+"""

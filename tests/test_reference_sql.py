@@ -44,6 +44,8 @@ CASES = [
     ("late_report_entries", batch.late_report_entries, ref.LATE_REPORT_ENTRIES_SQL),
     ("incidents_per_school", batch.incidents_per_school, ref.INCIDENTS_PER_SCHOOL_SQL),
     ("worst_routes", batch.worst_routes, ref.WORST_ROUTES_SQL),
+    ("delay_report", batch.delay_report, ref.DELAY_REPORT_SQL),
+    ("reason_report", batch.reason_report, ref.REASON_REPORT_SQL),
 ]
 
 
