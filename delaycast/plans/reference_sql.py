@@ -523,3 +523,36 @@ SELECT horizon, window_start,
        || coalesce(string_agg(', ' || reason, '' ORDER BY n DESC, reason) FILTER (WHERE slot = 'Slot B'), '') AS line
 FROM t GROUP BY horizon, window_start
 """
+
+BUS_INCIDENT_SESSIONS_SQL = f"""
+WITH {_EXPORT_DELAY},
+o AS (SELECT bus_no, event_ts, lag(event_ts) OVER (PARTITION BY bus_no ORDER BY event_ts) AS prev
+      FROM ev WHERE {_present('bus_no')}),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(event_ts) - epoch_us(prev) > 604800000000 THEN 1 ELSE 0 END)
+               OVER (PARTITION BY bus_no ORDER BY event_ts ROWS UNBOUNDED PRECEDING) AS sid FROM o)
+SELECT bus_no, min(event_ts) AS session_start, max(event_ts) AS session_end, count(*) AS n FROM s GROUP BY bus_no, sid
+"""
+
+UPSERT_INCIDENT_TABLE_SQL = f"""
+SELECT busbreakdown_id, row_id, last_updated_on, how_long_delayed FROM incident_rows
+WHERE {_NOT_HEADER} AND {_present('busbreakdown_id')}
+QUALIFY row_number() OVER (PARTITION BY busbreakdown_id ORDER BY last_updated_on DESC NULLS LAST, row_id DESC) = 1
+"""
+
+INCREMENTAL_EXPORT_MERGE_SQL = f"""
+WITH p AS (SELECT line_id, string_split(regexp_replace(line, '\\r$', ''), ';') AS f FROM export_lines),
+r AS (SELECT line_id, f[2] AS busbreakdown_id, f[19] AS last_updated_on, f[12] AS how_long_delayed FROM p
+      WHERE f[8] IS DISTINCT FROM 'Occurred_On' AND {_present('f[2]')})
+SELECT busbreakdown_id, line_id, last_updated_on, how_long_delayed FROM r
+QUALIFY row_number() OVER (PARTITION BY busbreakdown_id ORDER BY last_updated_on DESC NULLS LAST, line_id DESC) = 1
+"""
+
+READ_FEED_SQL = 'SELECT key, value, "partition", "offset", "timestamp" FROM delay_messages'
+
+EXPORT_REPORT_TEXT_SQL = f"""
+SELECT CASE horizon WHEN '1 day' THEN 'output-query-1-day' WHEN '7 days' THEN 'output-query-1-week'
+                    ELSE 'output-query-1-month' END AS topic, line FROM ({DELAY_REPORT_SQL})
+UNION ALL
+SELECT CASE horizon WHEN '1 day' THEN 'output-query-2-day' ELSE 'output-query-2-week' END, line
+FROM ({REASON_REPORT_SQL})
+"""

@@ -66,3 +66,12 @@ def test_added_export_summaries_equal_reference_sql(spark, sf001):
     con = duck(sf001)
     assert_same(analysis.students_on_delayed_buses(spark, sf001), con, ref.STUDENTS_ON_DELAYED_BUSES_SQL)
     assert_same(analysis.breakdown_share_by_company(spark, sf001), con, ref.BREAKDOWN_SHARE_BY_COMPANY_SQL)
+
+
+def test_more_analysis_jobs_equal_reference_sql(spark, sf001, scratch_dir):
+    from delaycast.plans import analysis
+
+    con = duck(sf001)
+    assert_same(analysis.bus_incident_sessions(spark, sf001), con, ref.BUS_INCIDENT_SESSIONS_SQL)
+    assert_same(analysis.upsert_incident_table(spark, sf001), con, ref.UPSERT_INCIDENT_TABLE_SQL)
+    assert_same(analysis.export_report_text(spark, sf001), con, ref.EXPORT_REPORT_TEXT_SQL)
