@@ -556,3 +556,23 @@ UNION ALL
 SELECT CASE horizon WHEN '1 day' THEN 'output-query-2-day' ELSE 'output-query-2-week' END, line
 FROM ({REASON_REPORT_SQL})
 """
+
+# Clusters: every code reaches the smallest code of its record (a star), and
+# the closure of those links gives each code's smallest reachable code.
+SCHOOL_ROUTE_COMPONENTS_SQL = """
+WITH RECURSIVE
+codes AS (
+  SELECT DISTINCT row_id, trim(unnest(string_split(schools_serviced, ',')), ' ') AS code FROM incident_rows
+  WHERE (occurred_on IS DISTINCT FROM 'Occurred_On') AND coalesce(length(schools_serviced) > 0, false)
+),
+c AS (SELECT * FROM codes WHERE length(code) > 0),
+hub AS (SELECT row_id, min(code) AS h FROM c GROUP BY row_id),
+e AS (SELECT DISTINCT c.code AS x, hub.h AS y FROM c JOIN hub USING (row_id)
+      UNION SELECT hub.h, c.code FROM c JOIN hub USING (row_id)),
+reach(x, r) AS (
+  SELECT DISTINCT code, code FROM c
+  UNION
+  SELECT reach.x, e.y FROM reach JOIN e ON e.x = reach.r
+)
+SELECT x AS school_code, min(r) AS component FROM reach GROUP BY x
+"""
