@@ -193,11 +193,7 @@ def deliver_by_horizon(df: DataFrame, path: str, spec) -> DataFrame:
     """Write each horizon's rows to its own folder (named after its topic); read all back."""
     topic_of = F.create_map(*[x for name, _, topic in spec for x in (F.lit(name), F.lit(topic))])
     df.withColumn("topic", topic_of[F.col("horizon")]).write.mode("overwrite").partitionBy("topic").parquet(path)
-    return spark_of(df).read.parquet(path).drop("topic")
-
-
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
+    return df.sparkSession.read.parquet(path).drop("topic")
 
 
 def mean_delay_horizons(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
