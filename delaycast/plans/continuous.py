@@ -79,8 +79,8 @@ def read_feed(spark: SparkSession, base_dir: str, topic: str = _D.delay_topic, r
     """Every message of a topic read as a stream from the earliest offset, once each.
 
     The stored delay feed (or the cause feed for its topic) is replayed in
-    arrival order and landed with a file sink; the job is stopped and restarted
-    between replayed days, and the landed rows are returned.
+    groups of arrival time and landed with a file sink; the job is stopped and
+    restarted between groups, and the landed rows are returned.
     """
     root = run_folder(spark, "read_feed")
     table = "reason_messages" if topic == _D.reason_topic else "delay_messages"
