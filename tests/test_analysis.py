@@ -230,3 +230,12 @@ def test_export_files_read_back_with_exact_line_numbers(spark, sf001, scratch_di
         key=repr,
     )
     assert got == expected
+
+
+def test_command_line_runs_a_job(spark, sf0001, scratch_dir):
+    from delaycast.__main__ import jobs, main
+
+    assert {"mean_delay_day", "delay_report", "mean_delay_stream", "school_route_components"} <= set(jobs())
+    out = f"{scratch_dir}/cli-mean-delay-day"
+    assert main(["mean_delay_day", sf0001, out]) == 0
+    assert spark_rows(spark.read.parquet(out)) == spark_rows(batch.mean_delay_day(spark, sf0001))
