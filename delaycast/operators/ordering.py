@@ -21,7 +21,9 @@ def number_in_order(df: DataFrame, order: list[Column], name: str = "offset", pa
     """``df`` plus ``name``: positions 0, 1, 2, ... following ``order`` (ties in any order)."""
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # As many ranges as the input has splits (so range size follows the data),
+    # and never fewer than the shuffle setting.
+    n = partitions or max(df.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions")))
     ordered = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
