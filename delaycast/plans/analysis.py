@@ -59,7 +59,8 @@ def school_route_components(spark: SparkSession, base_dir: str) -> DataFrame:
 def replay_delay_feed_in_time_order(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """Delay messages of the export numbered in event-time order on one partition; written and read back."""
     msgs = publish_delay_feed(tables.incident_rows(spark, base_dir))
-    numbered = number_in_order(msgs, [F.col("key").cast("long")], "offset")
+    # Ties between equal keys are open; the value's hash spreads a hot key over several ranges.
+    numbered = number_in_order(msgs, [F.col("key").cast("long"), F.xxhash64("value")], "offset")
     path = out_path or run_folder(spark, "replay_delay_feed")
     numbered.select(
         F.lit(_D.delay_topic).alias("topic"),
