@@ -576,3 +576,17 @@ reach(x, r) AS (
 )
 SELECT x AS school_code, min(r) AS component FROM reach GROUP BY x
 """
+
+# Seasonal forecast: each of the 28 days after the feed's last local date gets
+# the mean count of its weekday over the 8 weeks up to that date.
+FORECAST_DAILY_INCIDENTS_SQL = f"""
+WITH {_DELAY_EVENTS},
+daily AS (SELECT area, CAST(substr(occurred_on, 1, 10) AS DATE) AS local_date, count(*) AS n FROM ev GROUP BY ALL),
+last AS (SELECT max(local_date) AS l FROM daily),
+hist AS (SELECT daily.* FROM daily, last WHERE local_date BETWEEN l - 55 AND l),
+wd AS (SELECT area, dayofweek(local_date) AS w, sum(n) / 8.0 AS f FROM hist GROUP BY ALL),
+areas AS (SELECT DISTINCT area FROM hist),
+fut AS (SELECT area, l + CAST(k AS INTEGER) AS local_date FROM areas, last, range(1, 29) AS t(k))
+SELECT fut.area, fut.local_date, CAST(coalesce(wd.f, 0.0) AS DOUBLE) AS forecast
+FROM fut LEFT JOIN wd ON wd.area = fut.area AND wd.w = dayofweek(fut.local_date)
+"""

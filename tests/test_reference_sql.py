@@ -76,3 +76,4 @@ def test_more_analysis_jobs_equal_reference_sql(spark, sf001, scratch_dir):
     assert_same(analysis.upsert_incident_table(spark, sf001), con, ref.UPSERT_INCIDENT_TABLE_SQL)
     assert_same(analysis.export_report_text(spark, sf001), con, ref.EXPORT_REPORT_TEXT_SQL)
     assert_same(analysis.school_route_components(spark, sf001), con, ref.SCHOOL_ROUTE_COMPONENTS_SQL)
+    assert_same(analysis.forecast_daily_incidents(spark, sf001), con, ref.FORECAST_DAILY_INCIDENTS_SQL)
