@@ -77,3 +77,20 @@ def test_more_analysis_jobs_equal_reference_sql(spark, sf001, scratch_dir):
     assert_same(analysis.export_report_text(spark, sf001), con, ref.EXPORT_REPORT_TEXT_SQL)
     assert_same(analysis.school_route_components(spark, sf001), con, ref.SCHOOL_ROUTE_COMPONENTS_SQL)
     assert_same(analysis.forecast_daily_incidents(spark, sf001), con, ref.FORECAST_DAILY_INCIDENTS_SQL)
+
+
+@pytest.fixture(scope="module")
+def odd_dir():
+    import os
+
+    from tests.conftest import data_root
+
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables next to the scale folders")
+    return path
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_job_equals_reference_sql_on_odd_tables(spark, odd_dir, name, job, sql):
+    assert_same(job(spark, odd_dir), duck(odd_dir), sql)
