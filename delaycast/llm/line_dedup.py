@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from delaycast.llm.expressions import let
 from delaycast.session import run_folder
 
 EDITS = 2
@@ -56,18 +57,23 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
             row[d] = row[d].bitwiseOR(F.shiftleft(row[d - 1], 1)).bitwiseAND(F.lit(band))
         return row
 
-    def step(state: Column, i: Column) -> Column:
-        equal = reduce(lambda x, y: x + y, (
-            F.when(F.substring(a, i, F.lit(1)) == F.substring(b, F.greatest(i + (j - edits), F.lit(1)), F.lit(1)), F.lit(1 << j)).otherwise(F.lit(0))
-            for j in range(2 * edits + 1)))
+    def moved(state: Column, equal: Column) -> Column:
         old = [state[f"d{d}"] for d in range(edits + 1)]
         row = [old[d].bitwiseAND(equal) if d == 0 else
                old[d].bitwiseAND(equal).bitwiseOR(old[d - 1]).bitwiseOR(F.shiftright(old[d - 1], 1))
                for d in range(edits + 1)]
         return F.struct(*(x.cast("int").alias(f"d{d}") for d, x in enumerate(closed(row))))
 
+    def reached(a: Column, b: Column) -> Column:
+        """The band after the last character, from both texts' arrays of characters."""
+        def step(state: Column, i: Column) -> Column:
+            equal = reduce(lambda x, y: x + y, (
+                F.when(F.get(a, i) == F.get(b, i + (j - edits)), F.lit(1 << j)).otherwise(F.lit(0)) for j in range(2 * edits + 1)))
+            return let(equal, lambda e: moved(state, e))
+        return F.aggregate(F.sequence(F.lit(0), F.size(a) - 1), start, step)
+
     start = F.struct(*(F.lit(sum(1 << (edits + j) for j in range(d + 1))).alias(f"d{d}") for d in range(edits + 1)))
-    final = F.aggregate(F.sequence(F.lit(1), F.length(a)), start, step)[f"d{edits}"]
+    final = let(F.split(a, ""), lambda x: let(F.split(b, ""), lambda y: reached(x, y)))[f"d{edits}"]
     return F.getbit(final, F.length(b) - F.length(a) + edits) == 1
 
 
