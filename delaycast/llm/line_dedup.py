@@ -130,11 +130,14 @@ def without_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_co
         "hash", F.least("first", F.coalesce("other", "first")).alias("first"))
     gone = places.join(judged, "hash").where(
         (F.col("key") != F.col("first.key")) | (F.col("at") != F.col("first.at"))).groupBy("key").agg(F.collect_set("at").alias("gone"))
-    kept = F.filter(F.split(text_col, "\n"), lambda x, i: ~F.array_contains("gone", i))
+    kept = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("gone", i))
     names = [c for c in documents.columns if c not in ("n_lines", "n_removed_lines")]
-    return documents.withColumn("_key", key).join(gone.withColumnRenamed("key", "_key"), "_key", "left").select(
-        *(F.when(F.col("gone").isNull(), F.col(c)).otherwise(F.array_join(kept, "\n")).alias(c) if c == text_col else F.col(c) for c in names),
-        F.coalesce(F.size(F.split(text_col, "\n")), F.lit(0)).alias("n_lines"),
+    # The columns travel in a struct, so none of their names can clash with those used here.
+    rows = documents.select(F.struct("*").alias("row"), key.alias("key"), F.col(text_col).alias("text")).join(gone, "key", "left")
+    new_text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    return rows.select(
+        *((new_text if c == text_col else F.col("row").getField(c)).alias(c) for c in names),
+        F.coalesce(F.when(F.col("text").isNotNull(), F.size(F.split("text", "\n"))), F.lit(0)).alias("n_lines"),
         F.coalesce(F.when(F.col("gone").isNotNull(), F.size("gone")), F.lit(0)).alias("n_removed_lines"))
 
 

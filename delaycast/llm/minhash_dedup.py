@@ -117,8 +117,9 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
 
     Words are parted by ASCII white space and compared with A-Z in lower case.
     A text of fewer words than a shingle forms one shorter shingle. A null or
-    empty text has none and is linked with nothing. A row without an id joins its group, never names
-    it, and counts as kept if no row of the group has an id. Rows that repeat an id are kept or dropped together.
+    empty text has none and is linked with nothing. A row without an id never
+    names a group, and joins one only as an exact copy. Rows that repeat an id
+    are kept or dropped together.
     An empty table gives an empty result. Other columns are ignored.
     """
     spark = documents.sparkSession

@@ -23,6 +23,7 @@ CODE = {c: i + 1 for i, c in enumerate(ALPHABET)}
 TRAINING_DOCUMENTS = 2000
 # Log-likelihood ratio per character from which a string counts as random.
 THRESHOLD = 0.5
+BACKOFF = 5
 
 
 def base_spans(text: str) -> list[tuple[int, int, int]]:
@@ -40,11 +41,14 @@ def _codes(string: str) -> np.ndarray:
 def train_models(samples: list[tuple[str, int]]) -> np.ndarray:
     """Log-likelihood ratio of each character after each other, random strings (label 1) against ordinary ones (0)."""
     size = len(ALPHABET) + 1
-    counts = np.ones((2, size, size))
+    counts = np.zeros((2, size, size))
     for string, label in samples:
         codes = _codes(string)
         np.add.at(counts[label], (codes[:-1], codes[1:]), 1)
-    chance = np.log(counts / counts.sum(axis=2, keepdims=True))
+    # After a character that was seen seldom, the plain frequency of the next one counts more.
+    plain = counts.sum(axis=1, keepdims=True) + 1
+    plain /= plain.sum(axis=2, keepdims=True)
+    chance = np.log((counts + BACKOFF * plain) / (counts.sum(axis=2, keepdims=True) + BACKOFF))
     return chance[1] - chance[0]
 
 
