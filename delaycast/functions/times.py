@@ -65,7 +65,7 @@ def local_minute_of_day_from_text(text: Column | str) -> Column:
     """Minute of the day written in a valid local-time text (hour*60 + minute)."""
     t = _col(text)
     return (
-        F.substring(t, 12, 2).cast("int") * 60 + F.substring(t, 15, 2).cast("int")
+        F.substring(t, 12, 2).try_cast("int") * 60 + F.substring(t, 15, 2).try_cast("int")
     )
 
 

@@ -132,9 +132,10 @@ def delay_model_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted delay records, exact repeats removed, with model features."""
     rows = tables.incident_rows(spark, base_dir)
     kept = cleaning.dedupe_incident_rows(rows).select("row_id")
-    events = cleaning.delay_incidents(rows, extra=("reason", "bus_company_name")).join(kept, "row_id")
+    events = cleaning.delay_incidents(rows, extra=("reason", "bus_company_name", "busbreakdown_id")).join(kept, "row_id")
     events = events.select(
         "row_id",
+        "busbreakdown_id",
         "occurred_on",
         "area",
         _category(F.lower("reason")).alias("reason"),
@@ -145,13 +146,14 @@ def delay_model_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def predict_delay_minutes(spark: SparkSession, base_dir: str, seed: int = 11) -> DataFrame:
-    """Fit a delay model on 80% of incidents and score the held-out 20%.
+    """Fit a delay model on 80% of reports and score the held-out 20%, all versions of a report on one side.
 
     Returns the held-out incidents: ``row_id, area, reason, company,
     delay_min, prediction``.
     """
     data = delay_model_inputs(spark, base_dir)
-    train, test = data.randomSplit([0.8, 0.2], seed=seed)
+    held_out = F.pmod(F.xxhash64("busbreakdown_id", F.lit(seed)), F.lit(5)) == 0
+    train, test = data.where(~held_out), data.where(held_out)
     model = models.fit_delay_model(train)
     return models.predict_minutes(model, test).select("row_id", "area", "reason", "company", "delay_min", "prediction")
 

@@ -269,8 +269,11 @@ def latest_table(
     payload: list[str],
     upto: int | None = None,
 ) -> DataFrame | None:
-    """The stored table as of batch ``upto`` (default: all): newest version merged with later deltas."""
-    versions = [v for v in _complete(table_root, "version=") if upto is None or v <= upto]
+    """The stored table as of batch ``upto`` (default: all): newest version merged with later deltas.
+
+    Version ``upto`` itself is left aside, so a replayed compaction never reads the folder it overwrites.
+    """
+    versions = [v for v in _complete(table_root, "version=") if upto is None or v < upto]
     base = versions[-1] if versions else -1
     deltas = [d for d in _complete(f"{table_root}/deltas", "batch=") if d > base and (upto is None or d <= upto)]
     parts = ([version_path(table_root, base)] if versions else []) + [delta_path(table_root, d) for d in deltas]
