@@ -17,15 +17,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from delaycast.llm.hashing import LOWER, RunningHash, text_chunks, word_bounds, word_hashes
+from delaycast.llm.repeats import whole_groups
 from delaycast.operators.components import connected_components
 from delaycast.session import run_folder
 
 SHINGLE = 5
 # Values retained of every document, and of those that may have near copies.
 SKETCH, WIDE_SKETCH = 64, 256
-# Before all remaining candidates are compared, each document meets a few others
-# of its commonest list, this many times, which joins large groups cheaply.
-ROUNDS, LEADERS = 1, 12
+# Members of a list that all others of the list meet first.
+LEADERS = 12
+# Members of a list that are compared with as many others at a time.
+PART = 1000
 
 
 def least_share(size: int, percent: int) -> float:
@@ -78,10 +80,59 @@ def _wide_sketches(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[
         ], names=["set", "n", "sketch"])
 
 
-def estimated_similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Share of common values among the smallest of both sketches' union."""
-    union = np.union1d(a, b)[:WIDE_SKETCH]
-    return np.isin(union, np.intersect1d(a, b, assume_unique=True), assume_unique=True).mean()
+def likely_links(values: np.ndarray, m: np.ndarray, n: np.ndarray, least: np.ndarray, component: np.ndarray,
+                 left: np.ndarray, right: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a left and a right set, of different components, whose sketches look similar enough.
+
+    ``values`` holds the sketches end to end, ``m`` their sizes. One matrix product counts the values that each
+    two sketches share. Up to the smaller of both largest values, two sketches hold all of their sets' union,
+    and the common share of that estimates the similarity. It is exact for sets that are retained whole; of
+    their links, one to each component is enough.
+    """
+    owner = np.repeat(np.arange(len(m)), m)
+    _, column, count = np.unique(values, return_inverse=True, return_counts=True)
+    column_of = np.cumsum(count > 1) - 1
+    common = count[column] > 1
+    holds = np.zeros((len(m), int((count > 1).sum())), dtype=np.float32)
+    holds[owner[common], column_of[column[common]]] = 1
+    shared = holds[left] @ holds[right].T
+    i, j = np.nonzero((shared >= least[left][:, None]) & (shared >= least[right]) & (component[left][:, None] != component[right]))
+    shared = shared[i, j]
+    i, j = left[i], right[j]
+
+    whole = n == m
+    ends = np.cumsum(m)
+    last = np.where(whole, np.int64(0xFFFFFFFF), values[ends - 1].astype(np.int64))
+    upto = np.minimum(last[i], last[j])
+    keys = (owner << 32) | values.astype(np.int64)
+    held = lambda x: np.searchsorted(keys, (x << 32) | upto, side="right") - (ends - m)[x]
+    union = held(i) + held(j) - shared
+    exact = whole[i] & whole[j]
+    similar = np.where(exact, 100 * shared >= percent * union, shared >= least_share(WIDE_SKETCH, percent) * union)
+    i, j, exact = i[similar], j[similar], exact[similar]
+    _, one = np.unique(np.stack([i, component[j]])[:, exact], axis=1, return_index=True)
+    chosen = np.r_[np.flatnonzero(exact)[one], np.flatnonzero(~exact)]
+    return i[chosen], j[chosen]
+
+
+def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    for table in whole_groups(batches, "block"):
+        block, first = table["block"].to_numpy(), table["first"].to_numpy()
+        n, least, component, sets = (table[c].to_numpy() for c in ("n", "least", "component", "set"))
+        sketch = table["sketch"].combine_chunks()
+        offsets, values = sketch.offsets.to_numpy(), sketch.values.to_numpy().view(np.uint32)
+        edges = np.flatnonzero(np.r_[True, np.diff(block) != 0, True])
+        for a, b in zip(edges[:-1], edges[1:]):
+            left, right = np.flatnonzero(first[a:b]), np.flatnonzero(~first[a:b])
+            if not len(right):  # one part of a list, compared with itself
+                names, code, count = np.unique(component[a:b], return_inverse=True, return_counts=True)
+                left, right = np.flatnonzero(code != count.argmax()), left
+            if not len(left):
+                continue
+            i, j = likely_links(values[offsets[a]:offsets[b]], np.diff(offsets[a:b + 1]), n[a:b], least[a:b], component[a:b], left, right, percent)
+            if len(i):
+                x, y = sets[a:b][i], sets[a:b][j]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], names=["a", "b"])
 
 
 def shared_values(sketches: DataFrame) -> DataFrame:
@@ -92,17 +143,11 @@ def shared_values(sketches: DataFrame) -> DataFrame:
 
 def _verify(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        sets = zip(shingle_sets(batch.column("a_text"), shingle), shingle_sets(batch.column("b_text"), shingle))
         keep = []
-        left = right = None
-        for i, (a, b) in enumerate(zip(batch.column("a").to_pylist(), batch.column("b").to_pylist())):
-            if a != left:
-                left, left_set = a, next(shingle_sets(batch.column("a_text").slice(i, 1), shingle))
-            if b != right:
-                right, right_set = b, next(shingle_sets(batch.column("b_text").slice(i, 1), shingle))
-            if estimated_similarity(left_set[:WIDE_SKETCH], right_set[:WIDE_SKETCH]) < least_share(WIDE_SKETCH, percent):
-                continue
-            common = len(np.intersect1d(left_set, right_set, assume_unique=True))
-            if 100 * common >= percent * (len(left_set) + len(right_set) - common):
+        for i, (left, right) in enumerate(sets):
+            common = len(np.intersect1d(left, right, assume_unique=True))
+            if 100 * common >= percent * (len(left) + len(right) - common):
                 keep.append(i)
         yield batch.select(["a", "b"]).take(pa.array(keep, pa.int64()))
 
@@ -163,26 +208,34 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
         links = new if links is None else links.unionByName(new)
         return connected_components(links, "a", "b").withColumnRenamed("vertex", "set")
 
-    near_size = F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent
-    parts = lists.select("set", F.col("set").alias("component")).distinct()
-    for i in range(ROUNDS + 1):
-        entries = lists.join(parts, "set", "left").withColumn("component", F.coalesce("component", "set"))
-        # In a list, only members outside its largest component still have links to find.
-        main = entries.groupBy("value", "component").count().groupBy("value").agg(
-            F.max(F.struct("count", "component")).alias("most"), F.count("*").alias("parts"))
-        entries = entries.join(main.where("parts > 1").select("value", F.col("most.component").alias("main")), "value")
-        other = entries.select("value", F.col("set").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("c"), "common")
-        if i < ROUNDS:
-            # The original of many edited copies has most of what they share, and is like them all.
-            order = Window.partitionBy("value").orderBy(F.desc("common"), "other")
-            other = other.withColumn("place", F.row_number().over(order)).where(F.col("place") <= LEADERS).drop("place")
-            entries = entries.where("commonest")
-        else:
-            entries = entries.where("component != main")
-        pairs = entries.join(other, "value").where(
-            (F.col("component") != F.col("c")) & near_size
-            & ((F.col("c") == F.col("main")) | (F.col("set") < F.col("other")) if i == ROUNDS else F.lit(True)))
-        parts = components_with(pairs.select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b")).distinct(), f"links-{i}")
+    # First each document meets a few others of its commonest list, which joins large groups cheaply. The
+    # original of many edited copies has most of what they share, and is like them all.
+    order = Window.partitionBy("value").orderBy(F.desc("common"), "set")
+    leaders = lists.withColumn("place", F.row_number().over(order)).where(F.col("place") <= LEADERS).select(
+        "value", F.col("set").alias("other"), F.col("n").alias("other_n"))
+    met = lists.where("commonest").join(leaders, "value").where(
+        (F.col("set") != F.col("other")) & (F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent))
+    parts = components_with(met.select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b")).distinct(), "first-links")
+
+    # Then only lists that hold several components can still add links. Long ones are
+    # split into parts, and each two parts form a block of bounded size.
+    entries = lists.select("set", "value").join(parts, "set", "left").withColumn("component", F.coalesce("component", "set"))
+    mixed = entries.groupBy("value").agg(
+        F.ceil(F.count("*") / PART).cast("int").alias("parts"), F.min("component").alias("low"), F.max("component").alias("high"),
+    ).where("low != high").select("value", "parts")
+    blocks = (
+        entries.join(mixed, "value").withColumn("part", F.pmod(F.xxhash64("set"), "parts").cast("int"))
+        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select("set", "component", F.xxhash64("value", F.least("part", "with"), F.greatest("part", "with")).alias("block"),
+                (F.col("part") <= F.col("with")).alias("first"))
+    )
+    # The upper half of a hash keeps the order and tells values apart well enough for an estimate.
+    short = spark.read.parquet(f"{folder}/wide").withColumn("m", F.size("sketch")).select(
+        "set", "n", least_shared(WIDE_SKETCH, percent).alias("least"),
+        F.transform("sketch", lambda v: F.shiftright(v, 32).cast("int")).alias("sketch"))
+    likely = blocks.join(short, "set").repartition("block").sortWithinPartitions("block").mapInArrow(
+        lambda b: _compare(b, percent), "a long, b long")
+    parts = components_with(likely.distinct(), "more-links")
 
     member = sketches.select("id", "n", "set").join(parts, "set", "left").withColumn(
         "component", F.coalesce("component", "set"))

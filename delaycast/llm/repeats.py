@@ -111,8 +111,8 @@ def _cut(batches: Iterator[pa.RecordBatch], of_words: bool, length: int) -> Iter
             ], names=["seed", "content", "copies", "bytes"])
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Rows sorted by seed, regrouped into blocks that hold all rows of their seeds."""
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Rows sorted by ``key``, regrouped into tables that hold all rows of their keys."""
     held: list[pa.RecordBatch] = []
     size = 0
     for batch in batches:
@@ -121,8 +121,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         if size < BLOCK_BYTES:
             continue
         table = pa.Table.from_batches(held).combine_chunks()
-        seeds = table["seed"].to_numpy()
-        cut = int(np.searchsorted(seeds, seeds[-1], side="left"))
+        keys = table[key].to_numpy()
+        cut = int(np.searchsorted(keys, keys[-1], side="left"))
         if cut:
             yield table.slice(0, cut)
         held = table.slice(cut).to_batches()
@@ -132,7 +132,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _search(batches: Iterator[pa.RecordBatch], index: BlockIndex, length: int) -> Iterator[pa.RecordBatch]:
-    for block in _blocks(batches):
+    for block in whole_groups(batches, "seed"):
         if not block.num_rows:
             continue
         size = pa.compute.binary_length(block["bytes"]).to_numpy()
