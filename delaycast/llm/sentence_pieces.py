@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from delaycast.llm.hashing import text_chunks
+
 SPACE = "▁"  # stands for a space inside pieces
 # Encoded words that a task remembers at most before it starts anew.
 REMEMBERED = 500_000
@@ -32,7 +36,6 @@ class PieceModel:
         model = SentencePieceProcessor(model_file=path)
         self.pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
         self.score = {}
-        self.ids = {}
         self.bytes = {}
         self.automaton = ahocorasick.Automaton()
         for i, piece in enumerate(self.pieces):
@@ -40,65 +43,100 @@ class PieceModel:
                 self.bytes[int(piece[1:-1], 16)] = i
             elif not (model.is_control(i) or model.is_unknown(i)):
                 self.score[piece] = model.get_score(i)
-                self.ids[piece] = i
-                self.automaton.add_word(piece, piece)
+                self.automaton.add_word(piece, (i, len(piece)))
         self.automaton.make_automaton()
-        self.byte_of = {i: b for b, i in self.bytes.items()}
-        self.apart: dict[tuple[str, str], bool] = {}
+        byte_of = {i: bytes([b]) for b, i in self.bytes.items()}
+        self.raw = pa.array([byte_of.get(i, piece.encode()) for i, piece in enumerate(self.pieces)], pa.large_binary())
+        self.size = [len(piece) for piece in self.pieces]
+        self.apart: dict[int, bool] = {}
         self.words: dict[str, list[int]] = {}
 
-    def _stay_apart(self, left: str, right: str) -> bool:
-        known = self.apart.get((left, right))
-        if known is None:
-            parts = list(left + right)
-            while len(parts) > 1:
-                best = max(range(len(parts) - 1), key=lambda i: (self.score.get(parts[i] + parts[i + 1], float("-inf")), -i))
-                if parts[best] + parts[best + 1] not in self.score:
-                    break
-                parts[best: best + 2] = [parts[best] + parts[best + 1]]
-            if len(self.apart) >= REMEMBERED:
-                self.apart.clear()
-            known = self.apart[left, right] = parts == [left, right]
-        return known
+    def _stay_apart(self, left: int, right: int) -> bool:
+        pair = [self.pieces[left], self.pieces[right]]
+        parts = list("".join(pair))
+        while len(parts) > 1:
+            best = max(range(len(parts) - 1), key=lambda i: (self.score.get(parts[i] + parts[i + 1], float("-inf")), -i))
+            if parts[best] + parts[best + 1] not in self.score:
+                break
+            parts[best: best + 2] = [parts[best] + parts[best + 1]]
+        if len(self.apart) >= REMEMBERED:
+            self.apart.clear()
+        self.apart[left << 32 | right] = parts == pair
+        return parts == pair
 
     def _word(self, word: str) -> list[int]:
-        last: list[str | None] = [None] * (len(word) + 1)  # the piece that ends the best encoding up to there
-        done = 0
-        for end, piece in self.automaton.iter(word):
+        # The piece that ends the best encoding up to each position; -1 after a character that no piece has.
+        last = [-1] * (len(word) + 1)
+        known = self.apart.get
+        for end, (piece, size) in self.automaton.iter(word):
             end += 1
-            while done < end - 1:  # no piece ends here, so this character is written as bytes
-                done += 1
-                last[done] = last[done] or word[done - 1]
-            start = end - len(piece)
-            if last[end] is None and (start == 0 or self._stay_apart(last[start], piece)):
-                last[end] = piece
+            if last[end] >= 0:
+                continue
+            before = last[end - size]
+            if before >= 0:
+                apart = known(before << 32 | piece)
+                if not (self._stay_apart(before, piece) if apart is None else apart):
+                    continue
+            last[end] = piece
         ids: list[int] = []
         at = len(word)
         while at:
-            piece = last[at] or word[at - 1]
-            ids += [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in reversed(piece.encode())]
-            at -= len(piece)
+            piece = last[at]
+            if piece >= 0:
+                ids.append(piece)
+                at -= self.size[piece]
+            else:
+                at -= 1
+                ids += [self.bytes[b] for b in reversed(word[at].encode())]
         return ids[::-1]
 
-    def encode(self, text: str) -> list[int]:
-        """Ids of a text; an empty text has none."""
-        ids: list[int] = []
-        # No piece has a space after another character, so words are encoded one by one.
-        for word in re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", (SPACE + text.replace(" ", SPACE)) if text else ""):
-            known = self.words.get(word)
-            if known is None:
+    def _known(self, word: str) -> list[int]:
+        ids = self.words.get(word)
+        if ids is None:
+            ids = self._word(word)
+            if len(word) < 50:
                 if len(self.words) >= REMEMBERED:
                     self.words.clear()
-                known = self._word(word)
-                if len(word) < 50:
-                    self.words[word] = known
-            ids += known
+                self.words[word] = ids
         return ids
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ids that ``encode`` gave."""
-        text = b"".join(bytes([self.byte_of[i]]) if i in self.byte_of else self.pieces[i].encode() for i in ids)
-        return text.decode("utf-8", "replace").replace(SPACE, " ")[1:]
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Ids of each text; an empty or null one has none."""
+        if not len(texts):
+            return pa.array([], pa.list_(pa.int32()))
+        texts = texts.cast(pa.large_string()).fill_null("")
+        space, nothing = pa.scalar(SPACE, pa.large_string()), pa.scalar("", pa.large_string())
+        marked = pc.binary_join_element_wise(pc.if_else(pc.equal(texts, nothing), nothing, space), pc.replace_substring(texts, " ", SPACE), nothing)
+        # No piece has a space after another character, so each word is encoded alone, with the spaces before it.
+        [(_, _, data, offsets)] = text_chunks(marked, marked.nbytes + 1)
+        blank = np.zeros(len(data) + 3, dtype=bool)
+        mark = SPACE.encode()
+        blank[3:-2] = (data[:-2] == mark[0]) & (data[1:-1] == mark[1]) & (data[2:] == mark[2])
+        first = blank[3:] & ~blank[:-3]
+        first[offsets[:-1][np.diff(offsets) > 0]] = True
+        starts = np.flatnonzero(first)
+        bounds = np.r_[starts, len(data)]
+        words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(data)).dictionary_encode()
+        pieces = [self._known(w) for w in words.dictionary.to_pylist()]
+        size = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        flat = np.fromiter(chain.from_iterable(pieces), np.int32, size.sum())
+        word = words.indices.to_numpy()
+        ends = np.r_[0, np.cumsum(size[word])]
+        at = np.repeat((np.cumsum(size) - size)[word] - ends[:-1], size[word]) + np.arange(ends[-1])
+        return pa.ListArray.from_arrays(pa.array(ends[np.searchsorted(starts, offsets)], pa.int32()), pa.array(flat[at]))
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The texts of ids that ``encode`` gave; null or no ids give an empty one."""
+        size = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+        raw = self.raw.take(ids.flatten())
+        ends = np.frombuffer(raw.buffers()[1], np.int64)[: len(raw) + 1]
+        bounds = ends[np.r_[0, np.cumsum(size)]]
+        texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(bounds), raw.buffers()[2]])
+        try:
+            texts = texts.cast(pa.large_string())
+        except pa.ArrowInvalid:  # ids that leave a character's bytes incomplete
+            texts = pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.large_string())
+        return pc.utf8_slice_codeunits(pc.replace_substring(texts, SPACE, " "), 1).cast(pa.string())
 
 
 @lru_cache(maxsize=1)
@@ -115,10 +153,9 @@ def encode_texts(documents: DataFrame, model_path: str, text_col: str = "text")
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load(model_path)
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
-                ids = pa.array([model.encode(t or "") for t in part.column(text_col).to_pylist()], pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([*part.columns, ids], names=[*part.schema.names, "ids"])
+            for first, end, _, _ in text_chunks(batch.column(text_col)):
+                part = batch.slice(first, end - first)
+                yield pa.RecordBatch.from_arrays([*part.columns, model.encode(part.column(text_col))], names=[*part.schema.names, "ids"])
 
     rows = documents.drop("ids")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
@@ -133,8 +170,7 @@ def decode_ids(encoded: DataFrame, model_path: str, ids_col: str = "ids") -> Dat
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load(model_path)
         for batch in batches:
-            texts = pa.array([model.decode(i or []) for i in batch.column(ids_col).to_pylist()], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, "decoded"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, model.decode(batch.column(ids_col))], names=[*batch.schema.names, "decoded"])
 
     rows = encoded.drop("decoded")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)

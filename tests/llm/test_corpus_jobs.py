@@ -8,6 +8,7 @@ import re
 import string
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -133,9 +134,11 @@ def test_pieces_match_the_library_and_decode(texts):
 
     path = sentence_pieces.default_model()
     own, library = sentence_pieces.PieceModel(path), SentencePieceProcessor(model_file=path)
-    for text in [*(t or "" for t in texts.values()), "  Two  spaces \n", "漢字 🎉\x00", "<s> a" * 9]:
-        ids = own.encode(text)
-        assert ids == library.encode(text) and own.decode(ids) == text
+    given = [*texts.values(), "  Two  spaces \n", "漢字 🎉\x00", "<s> a" * 9, "", None, "   "]
+    for column in (pa.array(given), pa.array(given).slice(len(given) - 4), pa.array([], pa.string())):
+        ids = own.encode(column)
+        assert ids.to_pylist() == [library.encode(t or "") for t in column.to_pylist()]
+        assert own.decode(ids).to_pylist() == [t or "" for t in column.to_pylist()]
 
 
 def test_benchmark_leaks(spark, documents, texts):
