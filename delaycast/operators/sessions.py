@@ -1,19 +1,10 @@
 """Gap-based sessions per key (a bus's incident episodes).
 
 An event starts a new session when more than ``gap`` passed since the key's
-previous event. A plain window partitioned by key would sort all of one key's
-events in one task; a single bus (or any key) may hold a large share of the
-data, so the work is split by key and time bucket instead:
-
-1. inside each (key, bucket), in time order: the gap to the previous event of
-   the bucket, which marks the starts after the bucket's first event, and the
-   latest such start so far;
-2. per (key, bucket) a summary: first and last event and latest start, and,
-   over the summaries of one key in bucket order (a table bounded by the time
-   span, not by the data), whether the bucket's first event starts a session
-   and which start is carried in from earlier buckets;
-3. one join of the rows with their bucket's summary gives each row its session
-   start, and one aggregate per (key, session start) the sessions.
+previous event. Events of one key within a bucket no longer than the gap always
+belong together, so they are first summed up per (key, bucket), before the
+shuffle; only these summaries, whose number per key is bounded by the time span
+and not by the data, are put in order.
 """
 
 from __future__ import annotations
@@ -25,35 +16,16 @@ from pyspark.sql import functions as F
 def sessionize(
     events: DataFrame, key: str, ts: str = "event_ts", gap_seconds: int = 7 * 86_400, bucket_seconds: int = 3_600
 ) -> DataFrame:
-    """``key, session_start, session_end, n`` for gap-separated sessions."""
-    gap_us = gap_seconds * 1_000_000
-    ev = events.select(key, ts).withColumn("_b", F.floor(F.unix_micros(ts) / (bucket_seconds * 1_000_000)))
-
-    in_bucket = Window.partitionBy(key, "_b").orderBy(ts)
-    prev = F.lag(ts).over(in_bucket)
-    starts_here = prev.isNotNull() & ((F.unix_micros(ts) - F.unix_micros(prev)) > gap_us)
-    rows = ev.withColumn("_start", F.when(starts_here, F.col(ts)))
-    rows = rows.withColumn(
-        "_local_start", F.max("_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-
-    buckets = rows.groupBy(key, "_b").agg(
-        F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.max("_start").alias("_last_local_start")
+    """``key, session_start, session_end, n`` for gap-separated sessions; buckets are never longer than the gap."""
+    bucket_us = min(bucket_seconds, gap_seconds) * 1_000_000
+    buckets = events.groupBy(key, F.floor(F.unix_micros(ts) / bucket_us).alias("_b")).agg(
+        F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.count(F.lit(1)).alias("_n")
     )
     by_key = Window.partitionBy(key).orderBy("_b")
-    prev_last = F.lag("_last").over(by_key)
-    first_starts = prev_last.isNull() | ((F.unix_micros("_first") - F.unix_micros(prev_last)) > gap_us)
-    buckets = buckets.withColumn("_first_start", F.when(first_starts, F.col("_first")))
-    buckets = buckets.withColumn("_latest", F.coalesce("_last_local_start", "_first_start"))
-    buckets = buckets.select(
-        key,
-        "_b",
-        "_first_start",
-        F.max("_latest").over(by_key.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
-    )
-
-    joined = rows.join(buckets, [key, "_b"])
-    session_start = F.coalesce("_local_start", "_first_start", "_carry")
-    return joined.groupBy(F.col(key), session_start.alias("session_start")).agg(
-        F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("n")
+    gap = F.unix_micros("_first") - F.unix_micros(F.lag("_last").over(by_key))
+    starts = buckets.withColumn("_start", F.when(gap.isNull() | (gap > gap_seconds * 1_000_000), F.col("_first")))
+    return (
+        starts.withColumn("session_start", F.max("_start").over(by_key))
+        .groupBy(key, "session_start")
+        .agg(F.max("_last").alias("session_end"), F.sum("_n").alias("n"))
     )

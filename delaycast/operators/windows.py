@@ -16,6 +16,7 @@ are computed from the rows' sums and counts, never by averaging means.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
 from math import gcd
 
 from pyspark.sql import Column, DataFrame
@@ -122,3 +123,20 @@ def sliding_means(
     return fanned.groupBy("window_start", key).agg(
         F.sum("_n").alias("n"), (F.sum("_sum") / F.sum("_n")).alias("mean_delay")
     )
+
+
+def cube_means(events: DataFrame, window_seconds: int, keys: list[str]) -> DataFrame:
+    """``window_start, by_<key>..., <key>..., n, mean_delay`` for every subset of ``keys``.
+
+    ``by_<key>`` tells whether a row is split by the key; if not, the key is null. Rows are summed up by all keys
+    before they are multiplied by the number of subsets.
+    """
+    base = events.groupBy(window_start("event_ts", window_seconds).alias("window_start"), *keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("delay_min").alias("_sum")
+    )
+    subsets = [["window_start", *some] for size in range(len(keys) + 1) for some in combinations(keys, size)]
+    cube = base.groupingSets(subsets, "window_start", *keys).agg(
+        *((F.grouping(k) == 0).alias(f"by_{k}") for k in keys),
+        F.sum("_n").alias("n"), (F.sum("_sum") / F.sum("_n")).alias("mean_delay"),
+    )
+    return cube.select("window_start", *(f"by_{k}" for k in keys), *keys, "n", "mean_delay")

@@ -158,15 +158,13 @@ def predict_delay_minutes(spark: SparkSession, base_dir: str, seed: int = 11) ->
     return models.predict_minutes(model, test).select("row_id", "area", "reason", "company", "delay_min", "prediction")
 
 
-def forecast_daily_incidents(
-    spark: SparkSession, base_dir: str, horizon_days: int = 28, weeks: int = 8
-) -> DataFrame:
+def forecast_daily_incidents(spark: SparkSession, base_dir: str, horizon_days: int = 28) -> DataFrame:
     """Forecast each area's daily delay incidents for the weeks after the feed's last local date."""
     decoded = feeds.decode_delay_feed(tables.delay_messages(spark, base_dir))
     events = decoded.select("area", local_date_from_text("occurred_on").alias("local_date"))
     daily = models.daily_counts(events)
-    last_date = daily.agg(F.max("local_date")).first()[0]
-    return models.forecast_daily_counts(daily, last_date, horizon_days, weeks)
+    first_date, last_date = daily.agg(F.min("local_date"), F.max("local_date")).first()
+    return models.forecast_daily_counts(daily, first_date, last_date, horizon_days)
 
 
 def students_on_delayed_buses(spark: SparkSession, base_dir: str) -> DataFrame:

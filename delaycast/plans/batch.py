@@ -18,7 +18,7 @@ from delaycast.operators import cleaning, ingest, stats
 from delaycast.operators.ranking import top_k
 from delaycast.operators.reports import delay_report as build_delay_report
 from delaycast.operators.reports import reason_report as build_reason_report
-from delaycast.operators.windows import horizon_counts, horizon_means, sliding_means, window_mean
+from delaycast.operators.windows import cube_means, horizon_counts, horizon_means, sliding_means, window_mean
 from delaycast.session import run_folder
 from delaycast.sources import export, feeds, tables
 
@@ -233,6 +233,17 @@ def mean_delay_by_company(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("window_start", "company", "n", "mean_delay")
 
 
+def delay_cube(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write incident counts and mean delays per 30-day window for every mix of area, cause and company, and read them back."""
+    events = export_delay_events(spark, base_dir, extra=("reason", "bus_company_name")).select(
+        "event_ts", "area", F.nullif(F.lower("reason"), F.lit("")).alias("reason"),
+        F.col("bus_company_name").alias("company"), "delay_min",
+    )
+    path = out_path or run_folder(spark, "delay_cube")
+    cube_means(events, MONTH, ["area", "reason", "company"]).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def mean_delay_local_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean delay per area per New York calendar day."""
     events = export_delay_events(spark, base_dir)
@@ -313,13 +324,22 @@ def export_top_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
     return _top(counts)
 
 
-def top_reasons_by_area(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Top three causes per area in each 7-day window, from the export."""
+def _weekly_reasons_by_area(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = tables.incident_rows(spark, base_dir).where(cleaning.present("boro"))
     events = cleaning.reason_incidents(rows, extra=("boro",)).select(
         "event_ts", F.upper("boro").alias("area"), "reason"
     )
-    counts = horizon_counts(events, [("7 days", WEEK)], ["area", "reason"])
+    return horizon_counts(events, [("7 days", WEEK)], ["area", "reason"])
+
+
+def reason_trend_by_area(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each cause's share of an area's records per 7-day window, and its change from the window before."""
+    return stats.share_trend(_weekly_reasons_by_area(spark, base_dir), "area", "reason", WEEK)
+
+
+def top_reasons_by_area(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top three causes per area in each 7-day window, from the export."""
+    counts = _weekly_reasons_by_area(spark, base_dir)
     return top_k(counts, ["window_start", "area"], "n", _D.top_k, tie=["reason"]).select(
         "window_start", "area", "reason", "n"
     )

@@ -353,6 +353,15 @@ SELECT {_win('event_ts', 2_592_000)} AS window_start, bus_company_name AS compan
 FROM ev GROUP BY ALL
 """
 
+DELAY_CUBE_SQL = f"""
+WITH {_EXPORT_DELAY.replace("bus_no, bus_company_name", "reason, bus_company_name")},
+e AS (SELECT {_win('event_ts', 2_592_000)} AS window_start, area, nullif(lower(reason), '') AS reason,
+             bus_company_name AS company, delay_min FROM ev)
+SELECT window_start, grouping(area) = 0 AS by_area, grouping(reason) = 0 AS by_reason, grouping(company) = 0 AS by_company,
+       area, reason, company, count(*) AS n, avg(delay_min) AS mean_delay
+FROM e GROUP BY window_start, CUBE (area, reason, company)
+"""
+
 MEAN_DELAY_LOCAL_DAY_SQL = f"""
 WITH {_EXPORT_DELAY}
 SELECT CAST(substr(occurred_on, 1, 10) AS DATE) AS local_date, area, count(*) AS n, avg(delay_min) AS mean_delay
@@ -384,6 +393,20 @@ SELECT window_start, area, reason, n FROM (
 ) WHERE rk <= 3
 """
 
+REASON_TREND_BY_AREA_SQL = f"""
+WITH {_EXPORT_REASON},
+c AS (SELECT {_win('event_ts', 604_800)} AS w, upper(boro) AS area, reason, count(*) AS n
+      FROM ev WHERE {_present('boro')} GROUP BY ALL),
+t AS (SELECT w, area, sum(n) AS total FROM c GROUP BY ALL),
+listed AS (SELECT w, area, reason FROM c UNION SELECT w + INTERVAL 7 DAY, area, reason FROM c)
+SELECT listed.w AS window_start, listed.area, listed.reason, coalesce(c.n, 0) AS n, coalesce(c.n, 0) / t.total AS share,
+       coalesce(c.n, 0) / t.total - coalesce(b.n, 0) / bt.total AS share_change
+FROM listed JOIN t ON t.w = listed.w AND t.area = listed.area
+LEFT JOIN c ON c.w = listed.w AND c.area = listed.area AND c.reason = listed.reason
+LEFT JOIN c AS b ON b.w = listed.w - INTERVAL 7 DAY AND b.area = listed.area AND b.reason = listed.reason
+LEFT JOIN t AS bt ON bt.w = listed.w - INTERVAL 7 DAY AND bt.area = listed.area
+"""
+
 REASON_SHARE_BY_SLOT_SQL = f"""
 WITH {_REASON_EVENTS},
 c AS (SELECT slot, reason, count(*) AS n FROM slotted WHERE slot IS NOT NULL GROUP BY ALL)
@@ -582,11 +605,19 @@ SELECT x AS school_code, min(r) AS component FROM reach GROUP BY x
 FORECAST_DAILY_INCIDENTS_SQL = f"""
 WITH {_DELAY_EVENTS},
 daily AS (SELECT area, CAST(substr(occurred_on, 1, 10) AS DATE) AS local_date, count(*) AS n FROM ev GROUP BY ALL),
-last AS (SELECT max(local_date) AS l FROM daily),
-hist AS (SELECT daily.* FROM daily, last WHERE local_date BETWEEN l - 55 AND l),
-wd AS (SELECT area, dayofweek(local_date) AS w, sum(n) / 8.0 AS f FROM hist GROUP BY ALL),
-areas AS (SELECT DISTINCT area FROM hist),
-fut AS (SELECT area, l + CAST(k AS INTEGER) AS local_date FROM areas, last, range(1, 29) AS t(k))
-SELECT fut.area, fut.local_date, CAST(coalesce(wd.f, 0.0) AS DOUBLE) AS forecast
-FROM fut LEFT JOIN wd ON wd.area = fut.area AND wd.w = dayofweek(fut.local_date)
+span AS (SELECT min(local_date) AS f, max(local_date) AS l FROM daily),
+fut AS (SELECT l + CAST(k AS INTEGER) AS d FROM span, range(1, 29) AS t(k)),
+season AS (
+  SELECT d, d - CAST(364 * y + 7 * w AS INTEGER) AS past FROM fut, span, range(1, 100) AS a(y), range(-1, 2) AS b(w)
+  WHERE d - CAST(364 * y + 7 * w AS INTEGER) BETWEEN f AND l
+),
+alike AS (
+  SELECT * FROM season UNION ALL
+  SELECT d, d - CAST(7 * w AS INTEGER) FROM fut, span, range(1, 5200) AS a(w)
+  WHERE d NOT IN (SELECT d FROM season) AND d - CAST(7 * w AS INTEGER) BETWEEN f AND l
+),
+days AS (SELECT d, count(*) AS c FROM alike GROUP BY d),
+found AS (SELECT area, d, sum(n) AS n FROM alike JOIN daily ON local_date = past GROUP BY ALL)
+SELECT area, d AS local_date, CAST(coalesce(found.n, 0) / c AS DOUBLE) AS forecast
+FROM (SELECT DISTINCT area FROM daily) CROSS JOIN days LEFT JOIN found USING (area, d)
 """

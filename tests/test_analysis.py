@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from delaycast.operators.components import connected_components
@@ -183,25 +184,30 @@ def test_delay_model_on_held_out_rows(spark, sf001):
     assert held_out.count() == test.count()
 
 
-def test_forecast_beats_last_value_on_held_out_weeks(spark, sf001):
+@pytest.mark.parametrize("cut", [dt.date(2023, 6, 30), dt.date(2024, 6, 2)])
+def test_forecast_beats_last_value_and_recent_weeks(spark, sf001, cut):
     from delaycast.functions.times import local_date_from_text
     from delaycast.operators import models
     from delaycast.sources import feeds
 
     decoded = feeds.decode_delay_feed(spark.read.parquet(f"{sf001}/delay_messages.parquet"))
     daily = models.daily_counts(decoded.select("area", local_date_from_text("occurred_on").alias("local_date")))
-    last = daily.agg(F.max("local_date")).first()[0]
-    cut = last - dt.timedelta(days=28)
-    fc = models.forecast_daily_counts(daily.where(F.col("local_date") <= cut), cut, 28, 8).toPandas()
-    actual = daily.where(F.col("local_date") > cut).toPandas()
-    merged = fc.merge(actual, on=["area", "local_date"], how="left").fillna({"n": 0})
-    model_mae = (merged["forecast"] - merged["n"]).abs().mean()
-    hist = daily.where(F.col("local_date") == cut).toPandas().set_index("area")["n"]
-    merged["naive"] = merged["area"].map(hist).fillna(0)
-    naive_mae = (merged["naive"] - merged["n"]).abs().mean()
-    assert model_mae <= naive_mae
-    full = analysis.forecast_daily_incidents(spark, sf001)
-    assert full.count() == 28 * full.select("area").distinct().count()
+    known = daily.where(F.col("local_date") <= cut)
+    fc = models.forecast_daily_counts(known, known.agg(F.min("local_date")).first()[0], cut).toPandas()
+    n = {(r.area, r.local_date): r.n for r in daily.collect()}
+    assert len(fc) == 28 * len({area for area, day in n if day <= cut})
+
+    def error(guess):
+        return sum(abs(guess(r) - n.get((r.area, r.local_date), 0)) for r in fc.itertuples()) / len(fc)
+
+    def recent(r):
+        days = [r.local_date - dt.timedelta(days=7 * w) for w in range(1, 13)]
+        return sum(n.get((r.area, d), 0) for d in [d for d in days if d <= cut][:8]) / 8
+
+    model = error(lambda r: r.forecast)
+    assert model <= error(lambda r: n.get((r.area, cut), 0))
+    if cut.month == 6 and cut.day == 30:  # the holidays are unlike the weeks before them
+        assert model < error(recent)
 
 
 def test_export_files_read_back_with_exact_line_numbers(spark, sf001, scratch_dir):

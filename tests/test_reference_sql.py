@@ -33,6 +33,7 @@ CASES = [
     ("export_mean_delay", batch.export_mean_delay, ref.EXPORT_MEAN_DELAY_SQL),
     ("mean_delay_last_24h", batch.mean_delay_last_24h, ref.MEAN_DELAY_LAST_24H_SQL),
     ("mean_delay_by_company", batch.mean_delay_by_company, ref.MEAN_DELAY_BY_COMPANY_SQL),
+    ("delay_cube", batch.delay_cube, ref.DELAY_CUBE_SQL),
     ("mean_delay_local_day", batch.mean_delay_local_day, ref.MEAN_DELAY_LOCAL_DAY_SQL),
     ("window_count", batch.window_count, ref.WINDOW_COUNT_SQL),
     ("top_reasons_day", batch.top_reasons_day, ref.TOP_REASONS_DAY_SQL),
@@ -40,6 +41,7 @@ CASES = [
     ("top_reasons_horizons", batch.top_reasons_horizons, ref.TOP_REASONS_HORIZONS_SQL),
     ("export_top_reasons", batch.export_top_reasons, ref.EXPORT_TOP_REASONS_SQL),
     ("top_reasons_by_area", batch.top_reasons_by_area, ref.TOP_REASONS_BY_AREA_SQL),
+    ("reason_trend_by_area", batch.reason_trend_by_area, ref.REASON_TREND_BY_AREA_SQL),
     ("reason_share_by_slot", batch.reason_share_by_slot, ref.REASON_SHARE_BY_SLOT_SQL),
     ("late_report_entries", batch.late_report_entries, ref.LATE_REPORT_ENTRIES_SQL),
     ("incidents_per_school", batch.incidents_per_school, ref.INCIDENTS_PER_SCHOOL_SQL),
