@@ -178,15 +178,10 @@ def quarantine_bad_incidents(rows: DataFrame, zone: str = _D.zone) -> DataFrame:
     """Non-header records the delay ingest rejects or reads as zero, with the first problem.
 
     ``missing_time``, ``bad_time``, ``missing_area``, ``missing_delay``,
-    ``unreadable_delay`` (duration rule 0), checked in that order.
+    ``unreadable_delay`` (duration rule 0), checked in that order. All fields
+    stay as they were, so that records can be mended and read again.
     """
-    staged = rows.where(not_header()).select(
-        "row_id",
-        "occurred_on",
-        "boro",
-        "how_long_delayed",
-        local_time_to_instant("occurred_on", zone).alias("_ts"),
-    )
+    staged = rows.where(not_header()).withColumn("_ts", local_time_to_instant("occurred_on", zone))
     staged = with_durations(staged, "how_long_delayed", "_min", "_rule")
     problem = (
         F.when(~present("occurred_on"), F.lit("missing_time"))
@@ -195,7 +190,7 @@ def quarantine_bad_incidents(rows: DataFrame, zone: str = _D.zone) -> DataFrame:
         .when(~present("how_long_delayed"), F.lit("missing_delay"))
         .when(F.col("_rule") == 0, F.lit("unreadable_delay"))
     )
-    return staged.select("row_id", problem.alias("problem")).where(F.col("problem").isNotNull())
+    return staged.select(*rows.columns, problem.alias("problem")).where(F.col("problem").isNotNull())
 
 
 def area_spelling_variants(rows: DataFrame) -> DataFrame:

@@ -79,11 +79,11 @@ def dedupe_incident_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_bad_incidents(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
-    """Write the records the delay ingest rejects, with their first problem, and read them back."""
+    """Write the records the delay ingest rejects, whole and with their first problem; returns their ids and problems."""
     df = cleaning.quarantine_bad_incidents(tables.incident_rows(spark, base_dir))
     path = out_path or run_folder(spark, "quarantine")
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).select("row_id", "problem")
 
 
 def area_spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
