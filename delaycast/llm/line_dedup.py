@@ -11,7 +11,8 @@ from delaycast.llm.expressions import let
 from delaycast.session import run_folder
 
 EDITS = 2
-MIN_CHARS = 30  # shorter lines, such as list items and headings, always stay
+MIN_CHARS = 30  # shorter lines, such as list items and headings, differ by a few edits without being repeats
+NOT_BLANK = "[^\\x20\\x09-\\x0D]"
 
 
 def _key(segment: int, length: Column, part: Column) -> Column:
@@ -107,7 +108,8 @@ def without_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_co
     A line goes if an earlier one, by id and place in the text, equals it but for
     ``edits`` inserted, left out or changed characters. Lines are judged on the
     texts as given, so the first of its kind always stays. Lines under
-    ``min_chars`` characters stay.
+    ``min_chars`` characters go only if an earlier one is exactly equal. Blank
+    lines stay.
 
     A null text stays null and an empty one empty; both have no removed lines.
     Null ids come first in order; rows that repeat id and text are told apart by
@@ -117,9 +119,9 @@ def without_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_co
     folder = run_folder(spark, "repeated-lines")
     key = F.xxhash64(id_col, text_col)
     places = documents.select(F.col(id_col).alias("id"), key.alias("key"), F.posexplode(F.split(text_col, "\n")).alias("at", "line")).where(
-        F.length("line") >= min_chars).withColumn("hash", F.xxhash64("line"))
+        F.regexp_like("line", F.lit(NOT_BLANK))).withColumn("hash", F.xxhash64("line"))
     first = places.groupBy("hash").agg(F.min(F.struct("id", "at", "key")).alias("first"))
-    places.groupBy("hash").agg(F.min("line").alias("line")).write.parquet(f"{folder}/lines")
+    places.where(F.length("line") >= min_chars).groupBy("hash").agg(F.min("line").alias("line")).write.parquet(f"{folder}/lines")
     near = similar_lines(spark.read.parquet(f"{folder}/lines"), edits)
     near.write.parquet(f"{folder}/near")
     near = spark.read.parquet(f"{folder}/near")

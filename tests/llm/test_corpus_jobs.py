@@ -97,7 +97,14 @@ def test_repeated_lines_leave_the_first(spark):
     result = line_dedup.without_repeated_lines(spark.createDataFrame(rows, SCHEMA))
     assert result.columns == ["doc_id", "text", "key", "gone", "n_lines", "n_removed_lines"]
     assert {r.doc_id: (r.text, r.n_removed_lines) for r in result.collect()} == {
-        1: (f"intro\n{line}", 0), 2: ("short", 1), 3: ("short", 1), 4: (None, 0), 5: ("", 0)}
+        1: (f"intro\n{line}", 0), 2: ("short", 1), 3: ("", 2), 4: (None, 0), 5: ("", 0)}
+
+
+def test_short_lines_go_only_if_equal(spark):
+    rows = [(1, "Contents\n\nitem 1\n \nContents", "x", 1), (2, "Contents\n\nitem 2\n ", "x", 1), (3, "Contents\n\nitem 1\n \nContents", "x", 1)]
+    result = line_dedup.without_repeated_lines(spark.createDataFrame(rows, SCHEMA))
+    assert {r.doc_id: (r.text, r.n_removed_lines) for r in result.collect()} == {
+        1: ("Contents\n\nitem 1\n ", 1), 2: ("\nitem 2\n ", 1), 3: ("\n ", 3)}
 
 
 def test_quality_rules(documents, texts):
