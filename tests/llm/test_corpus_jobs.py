@@ -7,6 +7,7 @@ import random
 import re
 import string
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -135,6 +136,21 @@ def test_licenses(spark):
     assert got == {1: ([], ["mit"]), 2: ([1, 4], ["gpl", "reserved"]), 3: ([], []), 4: ([], [])}
 
 
+def test_usual_notices_and_whole_licence_texts(spark):
+    folder = Path(license_scan.__file__).parent / "licenses"
+    notices = {
+        "Licensed under the MIT License": ["mit"], "SPDX-License-Identifier: Apache-2.0": ["apache"],
+        "Licensed under a Creative Commons Attribution 4.0 International License.": ["cc-by"],
+        "Use it under the terms of the ISC license.": ["isc"], "The MIT License is short.": [],
+        "Licensed under the Apache License, unlike the MIT License text": ["apache"],
+    }
+    texts = [(folder / f"{name}.txt").read_text(encoding="utf-8") for _, name, _ in license_scan.TEXTS]
+    rows = [(i, t, "x", 1) for i, t in enumerate([*notices, *texts])]
+    got = {r.doc_id: r.labels for r in license_scan.find_licenses(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [got[i] for i in range(len(notices))] == list(notices.values())
+    assert all(label in got[len(notices) + i] for i, (label, _, _) in enumerate(license_scan.TEXTS))
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_pieces_match_the_library_and_decode(texts):
     from sentencepiece import SentencePieceProcessor
