@@ -7,9 +7,11 @@ stretches mostly share a seed and form a run, so a corpus has far fewer runs
 than stretches, and only runs whose seed occurs twice can hold a repeat.
 
 The runs of repeated seeds are cut out of their documents, equal ones once, and
-meet by seed in blocks of bounded size, where a caller's index decides which of
-their stretches repeat. Everything between is a join or an aggregate by seed or
-document, so no step holds more than one block or one document.
+meet by seed in blocks, where a caller's index decides which of their stretches
+repeat. A block holds whole seeds, so seeds with more than ``CROWDED`` runs don't
+go there: their stretches are counted by hash in an aggregate, wherever they
+are. Everything between is a join or an aggregate by seed or document, so no step
+holds more than one block or one document.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from delaycast.session import run_folder
 
 BLOCK_BYTES = 1 << 19
 PIECE = 1 << 16
+CROWDED = 1000  # runs of one seed that still fit into a block
 
 # Finds repeated stretches in a block: contents' bytes and offsets, seed per
 # content, length -> per content boundaries and a flag per stretch start.
@@ -151,6 +154,32 @@ def _search(batches: Iterator[pa.RecordBatch], index: BlockIndex, length: int) -
         ], names=["seed", "content", "from", "to"])
 
 
+def _stretches(batches: Iterator[pa.RecordBatch], of_words: bool, length: int) -> Iterator[pa.RecordBatch]:
+    """The place and hash of every stretch of a content."""
+    for batch in batches:
+        for first, _, data, offsets in text_chunks(batch.column("bytes").cast(pa.large_binary()).cast(pa.large_string(), safe=False)):
+            _, _, values, before = units(data, offsets, of_words)
+            at = stretch_starts(before, length)
+            text = np.searchsorted(before, at, side="right") - 1
+            row = pa.array(first + text)
+            yield pa.RecordBatch.from_arrays([
+                batch.column("seed").take(row), batch.column("content").take(row), batch.column("copies").take(row),
+                pa.array((at - before[text]).astype(np.int32)), pa.array(RunningHash(values).of(at, at + length).view(np.int64)),
+            ], names=["seed", "content", "copies", "at", "stretch"])
+
+
+def _counted(contents: DataFrame, of_words: bool, length: int) -> DataFrame:
+    """``seed, content, from, to`` of repeated stretches, without bringing a seed's contents together."""
+    stretches = contents.mapInArrow(
+        lambda b: _stretches(b, of_words, length), "seed long, content long, copies long, at int, stretch long")
+    repeated = stretches.groupBy("seed", "stretch").agg(F.sum("copies").alias("n")).where("n > 1").select("seed", "stretch")
+    places = stretches.join(repeated, ["seed", "stretch"]).groupBy("seed", "content").agg(F.array_sort(F.collect_set("at")).alias("at"))
+    # Neighbouring stretches become one span.
+    edges = lambda step: F.filter("at", lambda x, i: F.coalesce(F.get("at", i + step) != x + step, F.lit(True)))
+    return places.select("seed", "content", F.explode(F.arrays_zip(edges(-1).alias("from"), edges(1).alias("to"))).alias("span")).select(
+        "seed", "content", F.col("span.from").alias("from"), (F.col("span.to") + length).alias("to"))
+
+
 def with_row_key(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``key, id, text``: rows equal in id and text share a key, whatever else repeats or is null."""
     return documents.select(
@@ -164,21 +193,24 @@ def repeated_stretches(rows: DataFrame, index: BlockIndex, of_words: bool, lengt
     spark = rows.sparkSession
     runs = rows.select("key", "text").mapInArrow(
         lambda b: _runs(b, of_words, length, seed_length), "key long, start int, n int, seed long, content long")
-    often = runs.groupBy("seed").count().where("count > 1").select("seed")
+    often = runs.groupBy("seed").count().where("count > 1").select("seed", (F.col("count") > CROWDED).alias("crowded"))
     folder = run_folder(spark, "repeated-runs")
     runs.join(often, "seed").write.parquet(folder)
     shared = spark.read.parquet(folder)
 
-    distinct = shared.groupBy("seed", "content").agg(
+    distinct = shared.groupBy("seed", "content", "crowded").agg(
         F.min(F.struct("key", "start", "n")).alias("r"), F.count("*").alias("copies"))
-    wanted = distinct.groupBy("r.key").agg(
-        F.collect_list(F.struct("r.start", "r.n", "seed", "content", "copies")).alias("runs"))
-    contents = rows.select("key", "text").join(wanted, "key").select("text", "runs").mapInArrow(
-        lambda b: _cut(b, of_words, length), "seed long, content long, copies long, bytes binary")
+
+    def contents(runs: DataFrame) -> DataFrame:
+        wanted = runs.groupBy("r.key").agg(
+            F.collect_list(F.struct("r.start", "r.n", "seed", "content", "copies")).alias("runs"))
+        return rows.select("key", "text").join(wanted, "key").select("text", "runs").mapInArrow(
+            lambda b: _cut(b, of_words, length), "seed long, content long, copies long, bytes binary")
+
     found = (
-        contents.repartition("seed").sortWithinPartitions("seed")
+        contents(distinct.where("not crowded")).repartition("seed").sortWithinPartitions("seed")
         .mapInArrow(lambda b: _search(b, index, length), "seed long, content long, `from` int, `to` int")
-    )
+    ).unionByName(_counted(contents(distinct.where("crowded")), of_words, length))
     return (
         shared.join(found, ["seed", "content"])
         .groupBy("key")

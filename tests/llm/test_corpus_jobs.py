@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from delaycast.llm import decontamination, license_scan, line_dedup, minhash_dedup, quality_classifier, quality_rules
+from delaycast.llm import repeats as repeats_of
 from delaycast.llm import secret_scan, sentence_pieces, substring_dedup, suffix_dedup
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -67,6 +68,25 @@ def test_repeated_strings(documents, texts):
     assert got == {i: (sum(flags[i]), bytes(b for b, f in zip(u, flags[i]) if not f)) for i, u in units.items()}
 
 
+def test_contexts_of_a_common_passage_never_meet_in_one_block(spark):
+    passage = words(40, 2)
+    units = {i: words(5, 2 * i + 100) + passage + words(5, 2 * i + 101) for i in range(1200)}
+    rows = spark.createDataFrame([(i, " ".join(u)) for i, u in units.items()], "key long, text string")
+
+    def index(data, offsets, seeds, length):
+        assert max(Counter(seeds.tolist()).values()) <= 1000
+        return substring_dedup.extend_seeds(data, offsets, seeds, length)
+
+    got = {r.key: {p for s in r.spans for p in range(s["from"], s["to"])} for r in repeats_of.repeated_stretches(rows, index, True, 35, 8).collect()}
+    assert got == {i: {p for p, f in enumerate(flags) if f} for i, flags in repeats(units, 35).items()}
+
+
+def test_counted_stretches_are_the_same(documents, texts, monkeypatch):
+    monkeypatch.setattr(repeats_of, "CROWDED", 1)
+    test_repeated_passages(documents, texts)
+    test_repeated_strings(documents, texts)
+
+
 def test_near_duplicates(documents):
     got = {r.doc_id: (r.component_id, r.kept) for r in minhash_dedup.near_duplicate_groups(documents).collect()}
     assert got[0] == (0, True) and got[1] == (0, False) and got[2] == (0, False)
