@@ -1,114 +1,85 @@
 """Free-text delay durations to minutes.
 
 A delay is typed by hand into the export (``20-30 MIN``, ``1hr/30min``, ``15``,
-``ott-20``...). The text is read by thirteen ordered shape rules; the first rule
-whose shape matches the whole, untrimmed text decides the minutes. Text that no
-rule reads is worth 0 minutes (rule 0) and still counts in means.
-
-The rules run as one ``CASE WHEN`` chain of Java regular expressions inside the
-JVM, so the conversion stays in whole-stage code generation. ``\\d`` and ``\\s``
-are ASCII-only in Java, ``.`` stops at line breaks, and every shape is anchored
-with ``\\A``/``\\z`` so a trailing newline does not match.
+``ott-20``...). Thirteen shapes are tried in order; the first that matches the
+whole, untrimmed text decides how its numbers are read. Text of no shape is
+worth 0 minutes (rule 0) and still counts in means.
+
+Shapes only recognise a text. Its numbers are the runs of digits from left to
+right, so each rule needs no more than their weights: ``1hr/30min`` is
+60 * 1 + 1 * 30. All of it is one ``CASE WHEN`` chain inside the JVM, where
+digits and blanks are ASCII and ``.`` stops at line breaks.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The thirteen duration shapes, in the order they are tried (rule 1 first).
-# Groups capture the numbers a, b, c (and the unit letter or month text).
-RULE_SHAPES: tuple[str, ...] = (
-    r"(\d+)\s*[-/]\s*(\d+)\s*([mMHh])[inutesINUTESorOR].*",
-    r"(\d+)\s*[-/]\s*(\d+)\s*",
-    r"(\d+)\s*([hH])[oursOURS]*\s*/(\d+)\s*([hH])[oursOURS]*\s*(\d+)\s*([mM])*[inutesINUTES]*",
-    r"(\d+)\s*([hH])[oursOURS]*\s*(\d+)\s*([mM])[inutesINUTES]*",
-    r"(\d+)\s*([mM])[inutesINUTES]*\s*/\s*(\d+)\s*([mM])[inutesINUTES]*",
-    r"(\d+)\s*([hH])[oursHOURS]*\s*/\s*(\d+)\s*([mM])[inutesINUTES]*.*",
-    r"(\d+)\s*([mM])[inutesINUTES]*\s*/\s*(\d+)\s*([hH])[oursOURS]*.*",
-    r"(\d+)\s*-*\s*([mMhH]).*",
-    r"(\d+)",
-    r"(\d+)\s*(-)?(to)?\s*(\d+)\s*[mM].*",
-    r"(\d+)\s*:\s*(\d+)(\?)?\s*[mM].*",
-    r"([febotnvdic]*)\s*-\s*(\d+)",
-    r"(\d+)\s*-\s*([febotnvdic]*)",
-)
-
-# Month abbreviations that spreadsheet-mangled ranges carry, with their value;
-# any other run of those letters is worth 0.
-MONTH_VALUES: tuple[tuple[str, float], ...] = (
-    ("feb", 2.0),
-    ("ott", 10.0),
-    ("nov", 11.0),
-    ("dic", 12.0),
+N, GAP = "[0-9]+", "\\s*"
+HOURS, MINUTES = "(?i:h[ours]*)", "(?i:m[inutes]*)"
+# What is left of a month where a spreadsheet took a range for a date, and its value; others are worth 0.
+MONTH = "[febotnvdic]*"
+MONTH_VALUES = {"feb": 2, "ott": 10, "nov": 11, "dic": 12}
+
+
+@dataclass(frozen=True)
+class Rule:
+    """A shape, as parts that may have blanks between them, and how its numbers become minutes."""
+
+    shape: tuple[str, ...]
+    weights: tuple[int, ...]
+    mean: bool = False  # the text names two durations, and half their sum counts
+    unit: bool = False  # hours if the first letter says so
+    few_are_hours: bool = False  # up to 3 are hours
+    most: int | None = None  # a greater number isn't read
+    month: bool = False  # one of the two durations is a month's number
+
+    @property
+    def pattern(self) -> str:
+        return f"\\A(?:{GAP.join(self.shape)})\\z"
+
+
+RULES = (
+    Rule((N, "[-/]", N, "(?i:[mh][inutesor]).*"), (1, 1), mean=True, unit=True),
+    Rule((N, "[-/]", N, ""), (1, 1), mean=True, few_are_hours=True),
+    Rule((N, HOURS, f"/{N}", HOURS, N, "(?i:m*[inutes]*)"), (60, 60, 1), mean=True),
+    Rule((N, HOURS, N, MINUTES), (60, 1)),
+    Rule((N, MINUTES, "/", N, MINUTES), (1, 1), mean=True),
+    Rule((N, f"{HOURS}(?:H(?i:[ours]*))*", "/", N, "(?i:m).*"), (60, 1)),
+    Rule((N, MINUTES, "/", N, "(?i:h).*"), (1, 60), mean=True),
+    Rule((N, "-*", "(?i:[mh]).*"), (1,), unit=True),
+    Rule((N,), (1,), few_are_hours=True, most=60),
+    Rule((N, "-?(?:to)?", N, "(?i:m).*"), (1, 1), mean=True),
+    Rule((N, ":", f"{N}[?]?", "(?i:m).*"), (60, 1)),
+    Rule((MONTH, "-", N), (1,), mean=True, month=True),
+    Rule((N, "-", MONTH), (1,), mean=True, month=True),
 )
 
 
-def _anchored(shape: str) -> str:
-    return r"\A(?:" + shape + r")\z"
-
-
-def _group(text: Column, rule: int, group: int) -> Column:
-    return F.regexp_extract(text, _anchored(RULE_SHAPES[rule - 1]), group)
-
-
-def _num(text: Column, rule: int, group: int) -> Column:
-    return _group(text, rule, group).try_cast("double")
-
-
-def _month_value(month_text: Column) -> Column:
-    expr = F.lit(0.0)
-    for name, value in reversed(MONTH_VALUES):
-        expr = F.when(month_text == name, F.lit(value)).otherwise(expr)
-    return expr
-
-
-def _matches(text: Column, rule: int) -> Column:
-    return text.rlike(_anchored(RULE_SHAPES[rule - 1]))
-
-
-def _conditions(t: Column) -> list[Column]:
-    """Match condition of rules 1-13, in order."""
-    conds = [_matches(t, r) for r in range(1, 14)]
-    # A bare number above 60 is not read by rule 9 (and no later rule reads it).
-    conds[8] = conds[8] & (_num(t, 9, 1) <= 60)
-    return conds
+def _number(text: Column, place: int) -> Column:
+    return F.get(F.regexp_extract_all(text, F.lit(N), F.lit(0)), F.lit(place)).try_cast("double")
 
 
-def _is_hour(t: Column, rule: int, group: int) -> Column:
-    return F.lower(_group(t, rule, group)) == "h"
+def _matches(text: Column, rule: Rule) -> Column:
+    found = text.rlike(rule.pattern)
+    return found if rule.most is None else found & (_number(text, 0) <= rule.most)
 
 
-def _minutes_of_rule(t: Column, rule: int) -> Column:
-    """Minutes given by ``rule`` for a text that it matches."""
-    a = _num(t, rule, 1)
-    if rule == 1:
-        mean = (a + _num(t, 1, 2)) / 2
-        return F.when(_is_hour(t, 1, 3), mean * 60).otherwise(mean)
-    if rule == 2:
-        mean = (a + _num(t, 2, 2)) / 2
-        return F.when(mean <= 3, mean * 60).otherwise(mean)
-    if rule == 3:
-        return (a * 60 + _num(t, 3, 3) * 60 + _num(t, 3, 5)) / 2
-    if rule == 4:
-        return a * 60 + _num(t, 4, 3)
-    if rule == 5:
-        return (a + _num(t, 5, 3)) / 2
-    if rule == 6:
-        return a * 60 + _num(t, 6, 3)
-    if rule == 7:
-        return (a + _num(t, 7, 3) * 60) / 2
-    if rule == 8:
-        return F.when(_is_hour(t, 8, 2), a * 60).otherwise(a)
-    if rule == 9:
-        return F.when(a <= 3, a * 60).otherwise(a)
-    if rule == 10:
-        return (a + _num(t, 10, 4)) / 2
-    if rule == 11:
-        return a * 60 + _num(t, 11, 2)
-    if rule == 12:
-        return (_month_value(_group(t, 12, 1)) + _num(t, 12, 2)) / 2
-    return (a + _month_value(_group(t, 13, 2))) / 2
+def _minutes(text: Column, rule: Rule) -> Column:
+    """Minutes of a text that ``rule`` matches."""
+    total = sum(_number(text, i) * weight for i, weight in enumerate(rule.weights))
+    if rule.month:
+        name = F.regexp_extract(text, "[a-z]+", 0)
+        for month, value in MONTH_VALUES.items():
+            total = total + F.when(name == month, value).otherwise(0)
+    if rule.mean:
+        total = total / 2
+    if rule.unit:
+        return F.when(F.lower(F.regexp_extract(text, "[A-Za-z]", 0)) == "h", total * 60).otherwise(total)
+    return F.when(total <= 3, total * 60).otherwise(total) if rule.few_are_hours else total
 
 
 def _text(text: Column | str) -> Column:
@@ -117,25 +88,19 @@ def _text(text: Column | str) -> Column:
 
 def duration_rule(text: Column | str) -> Column:
     """Number (1-13) of the first rule that reads the text, else 0. NULL reads as ''."""
-    t = _text(text)
-    expr = F.lit(0)
-    for rule, cond in reversed(list(enumerate(_conditions(t), start=1))):
-        expr = F.when(cond, F.lit(rule)).otherwise(expr)
-    return expr.cast("int")
+    found = F.lit(0)
+    for number, rule in reversed(list(enumerate(RULES, start=1))):
+        found = F.when(_matches(_text(text), rule), number).otherwise(found)
+    return found.cast("int")
 
 
 def minutes_for_rule(text: Column | str, rule: Column | str) -> Column:
-    """Minutes of a text whose rule number is already known (see ``duration_rule``).
-
-    Only the regular expression of the winning rule runs again, to extract its
-    numbers, so a table pays for the shape tests once.
-    """
-    t = _text(text)
-    r = F.col(rule) if isinstance(rule, str) else rule
-    expr = F.lit(0.0)
-    for n in range(13, 0, -1):
-        expr = F.when(r == n, _minutes_of_rule(t, n)).otherwise(expr)
-    return expr.cast("double")
+    """Minutes of a text whose rule number is already known (see ``duration_rule``)."""
+    known = F.col(rule) if isinstance(rule, str) else rule
+    minutes = F.lit(0.0)
+    for number, each in enumerate(RULES, start=1):
+        minutes = F.when(known == number, _minutes(_text(text), each)).otherwise(minutes)
+    return minutes.cast("double")
 
 
 def duration_minutes(text: Column | str) -> Column:
