@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 from delaycast.config import MEAN_DELAY_HORIZONS, TOP_REASON_HORIZONS, Defaults
 from delaycast.functions.times import local_date_from_text, window_start
 from delaycast.operators import cleaning, models
+from delaycast.operators.companies import unify_company_names as company_names
 from delaycast.operators.components import connected_components
+from delaycast.operators.concurrency import peak_concurrent
+from delaycast.operators.history import report_history
 from delaycast.operators.ingest import publish_delay_feed
 from delaycast.operators.lateness import late_events
 from delaycast.operators.ordering import number_in_order
 from delaycast.operators.reports import delay_report, reason_report
 from delaycast.operators.sessions import sessionize
 from delaycast.operators.stats import school_codes
-from delaycast.operators.upsert import merge_latest, write_version
+from delaycast.operators.upsert import latest_versions, merge_latest, write_version
 from delaycast.plans import batch
 from delaycast.session import run_folder
 from delaycast.sources import feeds, tables
@@ -103,6 +106,25 @@ def upsert_incident_table(spark: SparkSession, base_dir: str, table_root: str |
     return spark.read.parquet(second).select("busbreakdown_id", "row_id", "last_updated_on", "how_long_delayed")
 
 
+def report_version_history(spark: SparkSession, base_dir: str, stored: DataFrame | None = None) -> DataFrame:
+    """Every version of each report with its period of validity, merged into a stored history if there is one."""
+    path = run_folder(spark, "report-history")
+    report_history(tables.incident_rows(spark, base_dir), stored).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def peak_concurrent_delays(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most delays under way at the same moment per area and UTC day; each report counts once, as last updated."""
+    rows = tables.incident_rows(spark, base_dir).where(cleaning.not_header() & cleaning.present(REPORT_KEY))
+    latest = latest_versions(rows, REPORT_KEY, REPORT_VERSION, ["occurred_on", "boro", "how_long_delayed"])
+    return peak_concurrent(cleaning.delay_incidents(latest))
+
+
+def unify_company_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each spelling of a bus company with the company's commonest one."""
+    return company_names(tables.incident_rows(spark, base_dir))
+
+
 def report_lines_by_topic(spark: SparkSession, base_dir: str, label_zone: str = _D.label_zone) -> DataFrame:
     """``topic, line`` of every mean-delay and top-cause report line."""
     delay_topics = F.create_map(*[x for n, _, t in MEAN_DELAY_HORIZONS for x in (F.lit(n), F.lit(t))])

@@ -11,8 +11,9 @@ State-store partitions are fixed when a checkpoint is created; the jobs take
 
 from __future__ import annotations
 
-import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 from delaycast.config import MEAN_DELAY_HORIZONS, TOP_REASON_HORIZONS, Defaults
 from delaycast.plans.analysis import REPORT_KEY, REPORT_PAYLOAD
 from delaycast.operators.cleaning import not_header, present
-from delaycast.session import posix_path, run_folder
+from delaycast.operators.ranking import top_k
+from delaycast.session import run_folder
 from delaycast.sources import feeds, tables
 from delaycast.sources.export import split_fields
 from delaycast.sources.tables import EXPORT_LINE_SCHEMA
@@ -131,133 +133,85 @@ def feed_to_reason_table(spark: SparkSession, base_dir: str, runs: int = 2) -> D
     )
 
 
-def _daily_replay(
-    messages: DataFrame, decoded: DataFrame, horizon_seconds: list[int], root: str, rows_per_file: int = 2_000_000
-) -> FeedReplay:
-    """Stage a feed for a replay with one UTC day of arrival time per trigger.
+def _daily_replay(messages: DataFrame, decoded: DataFrame, seconds: int, root: str, rows_per_file: int) -> FeedReplay:
+    """Stage a feed for windows of ``seconds``, with one UTC day of arrival time per trigger.
 
     Consecutive days share a trigger where that provably emits the same rows
     (``streaming.replay.coalesced_periods``), which saves most of the fixed
-    per-trigger cost on quiet feeds.
+    per-trigger cost: long windows close rarely, so they need few triggers.
     """
-    triggers = coalesced_periods(decoded, horizon_seconds)
+    triggers = coalesced_periods(decoded, [seconds])
     day = F.floor(F.unix_seconds("timestamp") / 86_400).cast("long").alias("period")
     staged = messages.withColumn("period", day).join(F.broadcast(triggers), "period", "left")
     # Days whose messages all fail to decode carry no events and cannot change
     # any result; they go with the first trigger.
     return FeedReplay(
-        staged.drop("period"), root, group=F.coalesce(F.col("trigger"), F.lit(0)), rows_per_file=rows_per_file
+        staged.drop("period"), root, group=F.coalesce(F.col("trigger"), F.lit(0)), ticks=False, rows_per_file=rows_per_file
     )
 
 
-def run_mean_delay_stream(
-    spark: SparkSession, base_dir: str, runs: int = 1, state_partitions: int | None = 1, root: str | None = None
-) -> str:
-    """Replay the stored delay feed through the live mean-delay job; returns its output folder."""
-    return replay_mean_delay(spark, tables.delay_messages(spark, base_dir), runs, state_partitions, root)
-
-
-def replay_mean_delay(
-    spark: SparkSession,
-    messages: DataFrame,
-    runs: int = 1,
-    state_partitions: int | None = 1,
-    root: str | None = None,
-    rows_per_file: int = 2_000_000,
-) -> str:
-    """Replay delay messages through the live mean-delay job, one UTC day of arrival per trigger.
-
-    Each horizon runs as its own query (own state and checkpoint) over the same
-    replayed feed, side by side; returns the output folder.
-    """
-    root = root or run_folder(spark, "mean_delay_stream")
+@contextmanager
+def _late_by_current_watermark(spark: SparkSession):
+    """Queries started here drop rows by the watermark that the trigger before has reached, not by the one before that."""
+    name = "spark.sql.streaming.statefulOperator.allowMultiple"
+    old = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, old)
+
+
+def _replay_windows(spark, messages, decoded, updates, topic, horizons, runs, state_partitions, root, rows_per_file) -> DataFrame:
+    """Rows of the closed windows of each horizon, from one replay and one query per horizon, side by side."""
+    with ThreadPoolExecutor(len(horizons)) as pool:  # each only waits for its own Spark jobs
+        replays = list(pool.map(lambda i: _daily_replay(messages, decoded, horizons[i][1], f"{root}/replay/{i}", rows_per_file), range(len(horizons))))
+    for step in range(runs):
+        for replay in replays:
+            replay.release(_release_points(replay.n_groups, runs)[min(step, replay.n_groups - 1)] if replay.n_groups else None)
+        with _shuffle_partitions(spark, state_partitions), _late_by_current_watermark(spark):
+            queries = [
+                jobs.start_rows(updates(_message_stream(spark, replay, topic), [horizon]), f"{root}/out/{i}", f"{root}/checkpoint/{i}", available_now=True)
+                for i, (replay, horizon) in enumerate(zip(replays, horizons))]
+            for query in queries:
+                query.awaitTermination()
+    schema = updates(messages, horizons).schema
+    return reduce(DataFrame.unionByName, [spark.read.schema(schema).parquet(f"{root}/out/{i}") for i in range(len(horizons))])
+
+
+def replay_mean_delay(spark: SparkSession, messages: DataFrame, runs: int = 1, state_partitions: int | None = 1, rows_per_file: int = 2_000_000) -> DataFrame:
+    """``horizon, window_start, area, mean_delay`` that the live windows emit when delay messages arrive day by day."""
     decoded = feeds.decode_delay_feed(messages, keep=("timestamp",))
-    replay = _daily_replay(messages, decoded, [s for _, s, _ in MEAN_DELAY_HORIZONS], f"{root}/replay", rows_per_file)
-
-    def start():
-        return [
-            jobs.start_mean_delay_job(
-                _message_stream(spark, replay, _D.delay_topic), f"{root}/out/{i}", f"{root}/checkpoint/{i}",
-                horizons=[h], available_now=True,
-            )
-            for i, h in enumerate(MEAN_DELAY_HORIZONS)
-        ]
-
-    _replay_runs(spark, replay, runs, start, state_partitions)
-    return f"{root}/out"
-
+    return _replay_windows(spark, messages, decoded, jobs.mean_delay_updates, _D.delay_topic, MEAN_DELAY_HORIZONS, runs, state_partitions,
+                           run_folder(spark, "mean_delay_stream"), rows_per_file)
 
-def emitted(spark: SparkSession, out: str, n_horizons: int) -> DataFrame:
-    """Rows emitted by the per-horizon queries of a replayed live job."""
-    parts = [jobs.emitted_rows(spark, f"{out}/{i}") for i in range(n_horizons) if _has_rows(f"{out}/{i}")]
-    if not parts:
-        raise RuntimeError(f"no rows were emitted under {out}")
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
 
-
-def _has_rows(out_root: str) -> bool:
-    return os.path.isdir(posix_path(f"{out_root}/rows"))
+def replay_top_reasons(spark: SparkSession, messages: DataFrame, runs: int = 1, state_partitions: int | None = 1, rows_per_file: int = 2_000_000) -> DataFrame:
+    """``horizon, window_start, slot, reason, n``: the top causes of the windows that close when cause messages arrive day by day."""
+    decoded = feeds.decode_reason_feed(messages, keep=("timestamp",))
+    counts = _replay_windows(spark, messages, decoded, jobs.reason_count_updates, _D.reason_topic, TOP_REASON_HORIZONS, runs, state_partitions,
+                             run_folder(spark, "top_reasons_stream"), rows_per_file)
+    return top_k(counts, ["horizon", "window_start", "slot"], "n", _D.top_k, tie=["reason"])
 
 
 def mean_delay_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Closed-window area means the live mean-delay job emits over the whole delay feed."""
-    out = run_mean_delay_stream(spark, base_dir)
-    return emitted(spark, out, len(MEAN_DELAY_HORIZONS)).select("horizon", "window_start", "area", "mean_delay")
+    """Closed-window area means that the live windows emit over the whole delay feed."""
+    return replay_mean_delay(spark, tables.delay_messages(spark, base_dir))
 
 
 def mean_delay_stream_restart(spark: SparkSession, base_dir: str, runs: int = 3) -> DataFrame:
     """As ``mean_delay_stream``, stopped and restarted on its checkpoint between replayed days."""
-    out = run_mean_delay_stream(spark, base_dir, runs=runs)
-    rows = emitted(spark, out, len(MEAN_DELAY_HORIZONS))
-    return rows.select("horizon", "window_start", "area", "mean_delay").distinct()
-
-
-def run_top_reasons_stream(
-    spark: SparkSession, base_dir: str, runs: int = 1, state_partitions: int | None = 1, root: str | None = None
-) -> str:
-    """Replay the stored cause feed through the live top-cause job; returns its output folder."""
-    return replay_top_reasons(spark, tables.reason_messages(spark, base_dir), runs, state_partitions, root)
-
-
-def replay_top_reasons(
-    spark: SparkSession, messages: DataFrame, runs: int = 1, state_partitions: int | None = 1, root: str | None = None
-) -> str:
-    """Replay cause messages through the live top-cause job, one UTC day of arrival per trigger.
-
-    Each horizon runs as its own query over the same replayed feed; returns the
-    output folder.
-    """
-    root = root or run_folder(spark, "top_reasons_stream")
-    decoded = feeds.decode_reason_feed(messages, keep=("timestamp",))
-    replay = _daily_replay(messages, decoded, [s for _, s, _ in TOP_REASON_HORIZONS], f"{root}/replay")
-
-    def start():
-        return [
-            jobs.start_top_reasons_job(
-                _message_stream(spark, replay, _D.reason_topic), f"{root}/out/{i}", f"{root}/checkpoint/{i}",
-                horizons=[h], available_now=True,
-            )
-            for i, h in enumerate(TOP_REASON_HORIZONS)
-        ]
-
-    _replay_runs(spark, replay, runs, start, state_partitions)
-    return f"{root}/out"
+    return replay_mean_delay(spark, tables.delay_messages(spark, base_dir), runs).distinct()
 
 
 def top_reasons_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Top three causes per slot of every closed window the live top-cause job emits."""
-    out = run_top_reasons_stream(spark, base_dir)
-    return emitted(spark, out, len(TOP_REASON_HORIZONS)).select("horizon", "window_start", "slot", "reason", "n")
+    """Top three causes per slot of every window that closes over the whole cause feed."""
+    return replay_top_reasons(spark, tables.reason_messages(spark, base_dir))
 
 
 def top_reasons_stream_restart(spark: SparkSession, base_dir: str, runs: int = 3) -> DataFrame:
     """As ``top_reasons_stream``, stopped and restarted on its checkpoint between replayed days."""
-    out = run_top_reasons_stream(spark, base_dir, runs=runs)
-    rows = emitted(spark, out, len(TOP_REASON_HORIZONS))
-    return rows.select("horizon", "window_start", "slot", "reason", "n").distinct()
+    return replay_top_reasons(spark, tables.reason_messages(spark, base_dir), runs).distinct()
 
 
 def export_report_versions(lines: DataFrame) -> DataFrame:

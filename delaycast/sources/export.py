@@ -45,15 +45,15 @@ def split_fields(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...]
 def scan_incidents(lines: DataFrame) -> DataFrame:
     """Cause, time, area and duration fields of every export line.
 
-    One row per line, headers included: ``line_id, file_name, line_no,
-    n_fields, reason, occurred_on, boro, delay_text``.
+    One row per line, headers included: ``line_id, file_name, line_no``, as far
+    as ``lines`` has them (raw files have no ``line_id``), and ``n_fields,
+    reason, occurred_on, boro, delay_text``.
     """
     pieces = line_pieces(F.col("line"))
-    staged = lines.select("line_id", "file_name", "line_no", pieces.alias("_p"))
+    places = [c for c in ("line_id", "file_name", "line_no") if c in lines.columns]
+    staged = lines.select(*places, pieces.alias("_p"))
     return staged.select(
-        "line_id",
-        "file_name",
-        "line_no",
+        *places,
         F.size("_p").cast("int").alias("n_fields"),
         F.get("_p", REASON_POS).alias("reason"),
         F.get("_p", OCCURRED_ON_POS).alias("occurred_on"),
@@ -62,6 +62,14 @@ def scan_incidents(lines: DataFrame) -> DataFrame:
     )
 
 
+def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name, line`` of a folder of raw export files, where the order of lines doesn't matter.
+
+    Nothing but a line feed ends a line; ``scan_incidents`` takes the rows as they are.
+    """
+    return spark.read.option("lineSep", "\n").text(path).select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+
+
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of raw export files as ``file_name, line_no, line`` rows.
 

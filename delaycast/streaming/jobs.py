@@ -1,20 +1,13 @@
-"""The live report jobs and feed landing jobs, as Structured Streaming queries.
+"""Windows over live feeds, feed landing and the report table, as Structured Streaming queries.
 
-Mean delay: decoded delay events get a zero-slack watermark on their event
-time, and one windowed mean per horizon is kept in the state store; a window
-is emitted once (append mode), when the watermark passes its end, and rows for
-a window the watermark has already passed are dropped as late.
+Decoded events get a zero-slack watermark on their event time. A window is
+emitted once (append mode), when the watermark passes its end, and rows for a
+window that the watermark has passed are dropped as late. Causes get the
+watermark *before* the slot filter, so night-time events also advance event time;
+the slot is derived from the watermarked time, which keeps Catalyst from pushing
+the filter below the watermark.
 
-Top causes: the watermark is set on every decoded cause event *before* the
-slot filter, so night-time events also advance event time. The slot is
-derived from the watermarked event time, which keeps Catalyst from pushing
-the filter below the watermark. Counts per window, slot and cause are kept in
-state; a window's counts are all emitted in the same micro-batch, so the top
-three per slot are picked in the sink, in batch.
-
-Sinks write through ``foreachBatch``: each micro-batch's rows and report
-lines go to folders named after the batch id (or to Kafka topics), so a batch
-replayed after a failure rewrites the same output.
+``streaming.reports`` gathers such windows into the lines of the report topics.
 """
 
 from __future__ import annotations
@@ -29,8 +22,6 @@ from pyspark.sql.streaming import StreamingQuery
 from delaycast.config import MEAN_DELAY_HORIZONS, SLOTS, TOP_REASON_HORIZONS, Defaults
 from delaycast.functions.slots import slot_of_minute
 from delaycast.functions.times import local_minute_of_day
-from delaycast.operators.ranking import top_k
-from delaycast.operators.reports import delay_report, reason_report
 from delaycast.operators.upsert import delta_path, latest_versions, version_path
 from delaycast.session import posix_path
 from delaycast.sources.feeds import decode_delay_feed, decode_reason_feed
@@ -79,49 +70,9 @@ def reason_count_updates(
     return out
 
 
-def _topic_column(spec) -> F.Column:
-    return F.create_map(*[x for name, _, topic in spec for x in (F.lit(name), F.lit(topic))])[F.col("horizon")]
-
-
-def report_batch_writer(
-    out_root: str,
-    to_rows: Callable[[DataFrame], DataFrame],
-    to_lines: Callable[[DataFrame], DataFrame],
-    spec,
-    bootstrap_servers: str | None = None,
-) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` handler writing a micro-batch's report rows and lines.
-
-    Rows go to ``{out_root}/rows/batch=N``; lines to each horizon's topic, in
-    Kafka when ``bootstrap_servers`` is given, else as text below
-    ``{out_root}/reports/batch=N/topic=...``. Rewriting batch N is harmless.
-    """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # One pass over the micro-batch; later actions read the cached rows.
-        rows = to_rows(batch).persist()
-        try:
-            if rows.count() == 0:
-                return
-            rows.write.mode("overwrite").parquet(f"{out_root}/rows/batch={batch_id:09d}")
-            lines = to_lines(rows).select(_topic_column(spec).alias("topic"), "line")
-            if bootstrap_servers is not None:
-                (
-                    lines.select("topic", F.col("line").alias("value"))
-                    .write.format("kafka")
-                    .option("kafka.bootstrap.servers", bootstrap_servers)
-                    .save()
-                )
-            else:
-                lines.write.mode("overwrite").partitionBy("topic").text(f"{out_root}/reports/batch={batch_id:09d}")
-        finally:
-            rows.unpersist()
-
-    return handle
-
-
-def _start(updates: DataFrame, handler, checkpoint: str, available_now: bool, trigger_every: str | None) -> StreamingQuery:
-    writer = updates.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(handler)
+def start_rows(rows: DataFrame, path: str, checkpoint: str, *, available_now: bool = False, trigger_every: str | None = None) -> StreamingQuery:
+    """Append a stream's rows to a Parquet table, each exactly once across restarts."""
+    writer = rows.writeStream.format("parquet").outputMode("append").option("path", path).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif trigger_every:
@@ -129,59 +80,6 @@ def _start(updates: DataFrame, handler, checkpoint: str, available_now: bool, tr
     return writer.start()
 
 
-def start_mean_delay_job(
-    messages: DataFrame,
-    out_root: str,
-    checkpoint: str,
-    *,
-    label_zone: str = _D.label_zone,
-    horizons=MEAN_DELAY_HORIZONS,
-    bootstrap_servers: str | None = None,
-    available_now: bool = False,
-    trigger_every: str | None = None,
-) -> StreamingQuery:
-    """Start the live mean-delay job on a message stream (see ``sources.feeds.read_feed``)."""
-    handler = report_batch_writer(
-        out_root, lambda b: b, lambda rows: delay_report(rows, label_zone), horizons, bootstrap_servers
-    )
-    return _start(mean_delay_updates(messages, horizons), handler, checkpoint, available_now, trigger_every)
-
-
-def start_top_reasons_job(
-    messages: DataFrame,
-    out_root: str,
-    checkpoint: str,
-    *,
-    label_zone: str = _D.label_zone,
-    horizons=TOP_REASON_HORIZONS,
-    k: int = _D.top_k,
-    bootstrap_servers: str | None = None,
-    available_now: bool = False,
-    trigger_every: str | None = None,
-) -> StreamingQuery:
-    """Start the live top-cause job on a message stream."""
-
-    def top(batch: DataFrame) -> DataFrame:
-        return top_k(batch, ["horizon", "window_start", "slot"], "n", k, tie=["reason"])
-
-    handler = report_batch_writer(
-        out_root, top, lambda rows: reason_report(rows, label_zone), horizons, bootstrap_servers
-    )
-    return _start(reason_count_updates(messages, horizons), handler, checkpoint, available_now, trigger_every)
-
-
-def emitted_rows(spark: SparkSession, out_root: str) -> DataFrame:
-    """Every row the report job emitted so far (the batch folder column dropped)."""
-    return spark.read.parquet(f"{out_root}/rows").drop("batch")
-
-
-def emitted_lines(spark: SparkSession, out_root: str) -> DataFrame:
-    """``topic, line`` of every report line the job wrote as text so far."""
-    return spark.read.text(f"{out_root}/reports").select(
-        F.col("topic").cast("string").alias("topic"), F.col("value").alias("line")
-    )
-
-
 def start_feed_landing(
     messages: DataFrame,
     decode: Callable[[DataFrame], DataFrame],
@@ -197,18 +95,7 @@ def start_feed_landing(
     restart on the same checkpoint neither loses nor duplicates a message.
     No watermark applies: late events are landed too.
     """
-    writer = (
-        decode(messages)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", table_path)
-        .option("checkpointLocation", checkpoint)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif trigger_every:
-        writer = writer.trigger(processingTime=trigger_every)
-    return writer.start()
+    return start_rows(decode(messages), table_path, checkpoint, available_now=available_now, trigger_every=trigger_every)
 
 
 def start_export_merge(

@@ -180,8 +180,11 @@ def test_delay_model_on_held_out_rows(spark, sf001):
     # must beat the mean and come close to the best constant (the median).
     assert mae < mean_mae
     assert mae <= 1.02 * median_mae
-    held_out = analysis.predict_delay_minutes(spark, sf001)
-    assert held_out.count() == test.count()
+    # The job holds out a fifth of the reports, each with all of its rows.
+    held_out = analysis.predict_delay_minutes(spark, sf001).select("row_id", F.lit(1).alias("held_out"))
+    reports = data.join(held_out, "row_id", "left").groupBy("busbreakdown_id").agg(F.count("*").alias("n"), F.count("held_out").alias("held_out"))
+    assert reports.where("held_out > 0 AND held_out < n").count() == 0
+    assert 0.17 < reports.where("held_out > 0").count() / reports.count() < 0.23
 
 
 @pytest.mark.parametrize("cut", [dt.date(2023, 6, 30), dt.date(2024, 6, 2)])
