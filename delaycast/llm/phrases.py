@@ -64,6 +64,8 @@ def count_windows(languages: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBat
             lead[:-k] = np.where(piece[k:] == piece[:-k], columns["first"][k:], lead[:-k])
             columns[name] = lead
         counted = pa.table(columns).group_by(list(columns), use_threads=False).aggregate([([], "count_all")])
+        # Like windows side by side take less room in the shuffle.
+        counted = counted.sort_by([("first", "ascending"), ("second", "ascending")])
         spelt = pa.concat_arrays([words.dictionary.cast(pa.string()), pa.array([""])])
         parts = [*(spelt.take(counted[c].combine_chunks()) for c in WORDS), own.dictionary.take(counted["lang"].combine_chunks())]
         yield pa.RecordBatch.from_arrays([pc.binary_join_element_wise(*parts, " "), counted["count_all"].combine_chunks()], names=["window", "n"])
