@@ -151,15 +151,30 @@ def _daily_replay(messages: DataFrame, decoded: DataFrame, seconds: int, root: s
 
 
 @contextmanager
-def _late_by_current_watermark(spark: SparkSession):
-    """Queries started here drop rows by the watermark that the trigger before has reached, not by the one before that."""
-    name = "spark.sql.streaming.statefulOperator.allowMultiple"
-    old = spark.conf.get(name)
-    spark.conf.set(name, "false")
+def _replay_settings(spark: SparkSession):
+    """Settings of the queries started here, so that hundreds of small triggers follow each other closely.
+
+    Rows are late by the watermark that the trigger before has reached, not by the one before that. Checkpoint
+    files get no checksum files and, in local sessions, are renamed without starting a process each time.
+    """
+    wanted = {
+        "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    }
+    if spark.sparkContext.master.startswith("local"):
+        wanted["spark.sql.streaming.checkpointFileManagerClass"] = (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager")
+    old = {name: spark.conf.get(name, None) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, old)
+        for name, value in old.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _replay_windows(spark, messages, decoded, updates, topic, horizons, runs, state_partitions, root, rows_per_file) -> DataFrame:
@@ -169,7 +184,7 @@ def _replay_windows(spark, messages, decoded, updates, topic, horizons, runs, st
     for step in range(runs):
         for replay in replays:
             replay.release(_release_points(replay.n_groups, runs)[min(step, replay.n_groups - 1)] if replay.n_groups else None)
-        with _shuffle_partitions(spark, state_partitions), _late_by_current_watermark(spark):
+        with _shuffle_partitions(spark, state_partitions), _replay_settings(spark):
             queries = [
                 jobs.start_rows(updates(_message_stream(spark, replay, topic), [horizon]), f"{root}/out/{i}", f"{root}/checkpoint/{i}", available_now=True)
                 for i, (replay, horizon) in enumerate(zip(replays, horizons))]
