@@ -114,22 +114,26 @@ def _cut(batches: Iterator[pa.RecordBatch], of_words: bool, length: int) -> Iter
             ], names=["seed", "content", "copies", "bytes"])
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about a quarter of ``BLOCK_BYTES``."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * BLOCK_BYTES // (4 * max(batch.nbytes, 1)))
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Rows sorted by ``key``, regrouped into tables that hold all rows of their keys."""
+    """Rows sorted by ``key``, regrouped into tables of about ``BLOCK_BYTES`` that hold all rows of their keys."""
     held: list[pa.RecordBatch] = []
-    size = 0
-    for batch in batches:
-        held.append(batch)
-        size += batch.nbytes
-        if size < BLOCK_BYTES:
+    for piece in _pieces(batches):
+        held.append(piece)
+        if sum(p.nbytes for p in held) < BLOCK_BYTES or held[0][key][0] == piece[key][-1]:
             continue
         table = pa.Table.from_batches(held).combine_chunks()
         keys = table[key].to_numpy()
         cut = int(np.searchsorted(keys, keys[-1], side="left"))
-        if cut:
-            yield table.slice(0, cut)
+        yield table.slice(0, cut)
         held = table.slice(cut).to_batches()
-        size = 0 if cut else size
     if held:
         yield pa.Table.from_batches(held).combine_chunks()
 
