@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from delaycast.llm.hashing import LOWER, RunningHash, text_chunks, word_bounds, word_hashes
-from delaycast.llm.repeats import whole_groups
+from delaycast.llm.repeats import whole_groups, with_row_key
 from delaycast.operators.components import connected_components
 from delaycast.session import run_folder
 
@@ -31,12 +31,14 @@ PART = 1000
 
 
 def least_share(size: int, percent: int) -> float:
-    """Share of a sketch of ``size`` values that similar documents have in common, but for one pair in 30,000.
+    """Share of a sketch of ``size`` values that similar documents have in common, but for rare pairs.
 
-    It is the similarity itself on average; this is four standard deviations less.
+    It is the similarity itself on average; this is six standard deviations less for the first, small sketch
+    and four for the wide one. Of pairs at exactly 75 percent, the small sketch misses one in 40 million, and
+    the two tests of the wide one up to one in 15,000 each. Pairs that are more alike are missed far less.
     """
     part = percent / 100
-    return part - 4 * (part * (1 - part) / size) ** 0.5
+    return part - (6 if size <= SKETCH else 4) * (part * (1 - part) / size) ** 0.5
 
 
 def least_shared(size: int, percent: int) -> Column:
@@ -66,9 +68,9 @@ def _sketches(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.Re
             digest = hashlib.blake2b(s.tobytes(), digest_size=8).digest()
             sets.append((int.from_bytes(digest, "little", signed=True), len(s), s[:SKETCH].view(np.int64)))
         yield pa.RecordBatch.from_arrays([
-            batch.column("id"), pa.array([x[0] for x in sets], pa.int64()), pa.array([x[1] for x in sets], pa.int64()),
+            batch.column("key"), batch.column("id"), pa.array([x[0] for x in sets], pa.int64()), pa.array([x[1] for x in sets], pa.int64()),
             pa.array([x[2] for x in sets], pa.list_(pa.int64())),
-        ], names=["id", "set", "n", "sketch"])
+        ], names=["key", "id", "set", "n", "sketch"])
 
 
 def _wide_sketches(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
@@ -163,15 +165,15 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     Words are parted by ASCII white space and compared with A-Z in lower case.
     A text of fewer words than a shingle forms one shorter shingle. A null or
     empty text has none and is linked with nothing. A row without an id never
-    names a group, and joins one only as an exact copy. Rows that repeat an id
-    are kept or dropped together.
+    names a group; a group without any id has none as its component, and all of
+    it is kept. Rows that repeat an id are each judged by their own text.
     An empty table gives an empty result. Other columns are ignored.
     """
     spark = documents.sparkSession
     kind = documents.schema[id_col].dataType.simpleString()
-    rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = with_row_key(documents, id_col, text_col)
     folder = run_folder(spark, "near-duplicates")
-    rows.mapInArrow(lambda b: _sketches(b, shingle), f"id {kind}, set long, n long, sketch array<long>").write.parquet(f"{folder}/sketches")
+    rows.mapInArrow(lambda b: _sketches(b, shingle), f"key long, id {kind}, set long, n long, sketch array<long>").write.parquet(f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
 
     # Equal sets are one vertex, so exact copies never meet in pairs. Only sets
@@ -179,8 +181,8 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     distinct = sketches.where("n > 0").groupBy("set").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch"), F.min("id").alias("id"))
     hopeful = shared_values(distinct).groupBy("set", "n", "m").count().where(
         F.col("count") >= least_shared(SKETCH, percent)).select("set")
-    chosen = sketches.join(hopeful, "set", "left_semi").groupBy("set").agg(F.min("id").alias("id"))
-    rows.join(chosen, "id").groupBy("set").agg(F.first("text").alias("text")).write.parquet(f"{folder}/texts")
+    chosen = sketches.join(hopeful, "set", "left_semi").groupBy("set").agg(F.min("key").alias("key"))
+    rows.select("key", "text").join(chosen, "key").groupBy("set").agg(F.first("text").alias("text")).write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
     texts.mapInArrow(lambda b: _wide_sketches(b, shingle), "set long, n long, sketch array<long>").write.parquet(f"{folder}/wide")
 
