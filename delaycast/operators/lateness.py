@@ -41,6 +41,21 @@ def arrival_watermarks(
     return joined.withColumn("watermark", F.greatest("_carried", "_before")).drop("_chunk", "_carried", "_before")
 
 
+def day_watermarks(events: DataFrame, arrival: str = "timestamp", ts: str = "event_ts") -> DataFrame:
+    """``day, watermark``: for each UTC day of arrival, the largest ``ts`` of all events that arrived on earlier days."""
+    days = events.groupBy(window_start(arrival, 86_400).alias("day")).agg(F.max(ts).alias("_latest"))
+    # One row per day: a bounded table, ordered without partitions.
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    return days.select("day", F.max("_latest").over(earlier).alias("watermark"))
+
+
+def drop_late(events: DataFrame, watermarks: DataFrame, size_seconds: int, arrival: str = "timestamp", ts: str = "event_ts") -> DataFrame:
+    """``events`` without those whose window of ``size_seconds`` ended at or before the watermark of their day of arrival."""
+    marked = events.withColumn("day", window_start(arrival, 86_400)).join(F.broadcast(watermarks), "day", "left")
+    window_end = F.unix_micros(window_start(ts, size_seconds)) + size_seconds * 1_000_000
+    return marked.where(F.col("watermark").isNull() | (window_end > F.unix_micros("watermark"))).drop("day", "watermark")
+
+
 def late_events(events: DataFrame, horizons, ts: str = "event_ts") -> DataFrame:
     """``horizon, window_start, n_late`` for every window with at least one late row."""
     marked = arrival_watermarks(events, ts=ts)

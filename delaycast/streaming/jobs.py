@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from delaycast.config import MEAN_DELAY_HORIZONS, SLOTS, TOP_REASON_HORIZONS, Defaults
 from delaycast.functions.slots import slot_of_minute
 from delaycast.functions.times import local_minute_of_day
+from delaycast.operators.lateness import drop_late
 from delaycast.operators.upsert import delta_path, latest_versions, version_path
 from delaycast.session import posix_path
 from delaycast.sources.feeds import decode_delay_feed, decode_reason_feed
@@ -30,14 +31,19 @@ _D = Defaults()
 
 
 def mean_delay_updates(
-    messages: DataFrame, horizons=MEAN_DELAY_HORIZONS, zone: str = _D.zone, slack: str = "0 seconds"
+    messages: DataFrame, horizons=MEAN_DELAY_HORIZONS, zone: str = _D.zone, slack: str = "0 seconds",
+    watermarks: DataFrame | None = None,
 ) -> DataFrame:
-    """Streaming ``horizon, window_start, area, mean_delay`` of closed windows."""
-    events = decode_delay_feed(messages, zone).select("event_ts", "area", "delay_min")
+    """Streaming ``horizon, window_start, area, mean_delay`` of closed windows.
+
+    With ``watermarks`` (``operators.lateness.day_watermarks``), rows are late by their day of arrival, wherever triggers end.
+    """
+    events = decode_delay_feed(messages, zone, keep=("timestamp",)).select("timestamp", "event_ts", "area", "delay_min")
     events = events.withWatermark("event_ts", slack)
     parts = []
     for name, secs, _ in horizons:
-        agg = events.groupBy(F.window("event_ts", f"{secs} seconds").alias("w"), "area").agg(
+        in_time = events if watermarks is None else drop_late(events, watermarks, secs)
+        agg = in_time.groupBy(F.window("event_ts", f"{secs} seconds").alias("w"), "area").agg(
             F.avg("delay_min").alias("mean_delay")
         )
         parts.append(agg.select(F.lit(name).alias("horizon"), F.col("w.start").alias("window_start"), "area", "mean_delay"))
@@ -48,17 +54,19 @@ def mean_delay_updates(
 
 
 def reason_count_updates(
-    messages: DataFrame, horizons=TOP_REASON_HORIZONS, zone: str = _D.zone, slack: str = "0 seconds", slots=SLOTS
+    messages: DataFrame, horizons=TOP_REASON_HORIZONS, zone: str = _D.zone, slack: str = "0 seconds", slots=SLOTS,
+    watermarks: DataFrame | None = None,
 ) -> DataFrame:
-    """Streaming ``horizon, window_start, slot, reason, n`` of closed windows."""
-    events = decode_reason_feed(messages, zone).select("event_ts", "reason")
+    """Streaming ``horizon, window_start, slot, reason, n`` of closed windows; ``watermarks`` as in ``mean_delay_updates``."""
+    events = decode_reason_feed(messages, zone, keep=("timestamp",)).select("timestamp", "event_ts", "reason")
     events = events.withWatermark("event_ts", slack)
     slotted = events.withColumn("slot", slot_of_minute(local_minute_of_day("event_ts", zone), slots)).where(
         F.col("slot").isNotNull()
     )
     parts = []
     for name, secs, _ in horizons:
-        agg = slotted.groupBy(F.window("event_ts", f"{secs} seconds").alias("w"), "slot", "reason").agg(
+        in_time = slotted if watermarks is None else drop_late(slotted, watermarks, secs)
+        agg = in_time.groupBy(F.window("event_ts", f"{secs} seconds").alias("w"), "slot", "reason").agg(
             F.count(F.lit(1)).alias("n")
         )
         parts.append(
