@@ -187,6 +187,19 @@ def test_delay_model_on_held_out_rows(spark, sf001):
     assert 0.17 < reports.where("held_out > 0").count() / reports.count() < 0.23
 
 
+def test_delay_model_has_as_many_features_for_many_companies(spark):
+    from delaycast.operators import models
+
+    # Made-up reports: each of 300 companies is late by its own number of minutes.
+    rows = spark.range(3000).selectExpr(
+        "'BRONX' AS area", "'other' AS reason", "concat('company ', id % 300) AS company",
+        "8.0D AS local_hour", "2.0D AS weekday", "1.0D AS month", "double(id % 300) AS delay_min")
+    model = models.fit_delay_model(rows, max_iter=3, smoothing=0.0)
+    assert model.stages[-1].numFeatures == 6
+    errors = models.predict_minutes(model, rows).selectExpr("avg(abs(prediction - delay_min)) AS error").first()
+    assert errors.error < 15
+
+
 @pytest.mark.parametrize("cut", [dt.date(2023, 6, 30), dt.date(2024, 6, 2)])
 def test_forecast_beats_last_value_and_recent_weeks(spark, sf001, cut):
     from delaycast.functions.times import local_date_from_text
