@@ -120,10 +120,11 @@ def start_export_merge(
 ) -> StreamingQuery:
     """Merge each micro-batch of report versions into a stored table.
 
-    Batch N appends only its own rows, as delta N; every ``compact_every``
-    batches the newest compacted version and the deltas after it are merged
-    into version N. A batch therefore costs work in proportion to its own
-    rows, and the table is rewritten once per ``compact_every`` batches. The
+    Batch N appends only its own rows, as delta N. Once at least ``compact_every``
+    deltas, and as many as the newest compacted version was made of, have come
+    after that version, they are merged with it into version N. A version so holds
+    twice the batches of the one before, and all versions together cost work in
+    proportion to the input. The
     merge keeps the latest version per key and is commutative and idempotent,
     so a replayed batch that rewrites its delta changes nothing, and readers
     (``latest_table``) merge the newest version with the later deltas.
@@ -133,7 +134,8 @@ def start_export_merge(
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.select(*cols).write.mode("overwrite").parquet(delta_path(table_root, batch_id))
-        if (batch_id + 1) % compact_every == 0:
+        base = max((v for v in _complete(table_root, "version=") if v < batch_id), default=-1)
+        if batch_id - base >= max(compact_every, base + 1):
             merged = latest_table(spark, table_root, key, version, payload, upto=batch_id)
             merged.write.mode("overwrite").parquet(version_path(table_root, batch_id))
 
