@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from delaycast.config import Defaults
 from delaycast.functions.durations import with_durations
 from delaycast.functions.times import local_time_to_instant
+from delaycast.llm.expressions import once
 from delaycast.sources.tables import MESSAGE_SCHEMA
 
 _D = Defaults()
@@ -38,12 +39,13 @@ def utf8_text(value: Column) -> Column:
 
 
 def _decoded(messages: DataFrame, min_fields: int, zone: str, keep: tuple[str, ...]) -> DataFrame:
-    fields = value_fields(F.col("value"))
+    # Fields and times are generated once per message, or every later condition would parse them again.
+    fields = once(value_fields(F.col("value")))
     staged = messages.select(
         "partition", "offset", *keep, fields.alias("_f")
     ).where(F.col("_f").isNotNull() & (F.size("_f") >= min_fields))
     staged = staged.withColumn("occurred_on", F.get("_f", 0))
-    return staged.withColumn("event_ts", local_time_to_instant("occurred_on", zone)).where(
+    return staged.withColumn("event_ts", once(local_time_to_instant("occurred_on", zone))).where(
         F.col("event_ts").isNotNull()
     )
 

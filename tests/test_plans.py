@@ -70,3 +70,9 @@ def test_results_ignore_partitioning_order_and_session_zone(spark, sf001, table,
         spark.conf.set("spark.sql.session.timeZone", old)
     again = spark_rows(_zone_free(build(df.repartition(3).orderBy("offset"))))
     assert base == moved == again
+
+
+@pytest.mark.parametrize("decode", [feeds.decode_delay_feed, feeds.decode_reason_feed])
+def test_each_message_time_is_parsed_once(spark, sf001, decode):
+    plan = _plan(decode(spark.read.parquet(f"{sf001}/delay_messages.parquet")))
+    assert plan.count("try_to_timestamp") == 1
