@@ -177,7 +177,7 @@ def _counted(contents: DataFrame, of_words: bool, length: int) -> DataFrame:
     stretches = contents.mapInArrow(
         lambda b: _stretches(b, of_words, length), "seed long, content long, copies long, at int, stretch long")
     repeated = stretches.groupBy("seed", "stretch").agg(F.sum("copies").alias("n")).where("n > 1").select("seed", "stretch")
-    places = stretches.join(repeated, ["seed", "stretch"]).groupBy("seed", "content").agg(F.array_sort(F.collect_set("at")).alias("at"))
+    places = stretches.join(repeated, ["seed", "stretch"], "left_semi").groupBy("seed", "content").agg(F.array_sort(F.collect_set("at")).alias("at"))
     # Neighbouring stretches become one span.
     edges = lambda step: F.filter("at", lambda x, i: F.coalesce(F.get("at", i + step) != x + step, F.lit(True)))
     return places.select("seed", "content", F.explode(F.arrays_zip(edges(-1).alias("from"), edges(1).alias("to"))).alias("span")).select(
@@ -208,7 +208,8 @@ def repeated_stretches(rows: DataFrame, index: BlockIndex, of_words: bool, lengt
     def contents(runs: DataFrame) -> DataFrame:
         wanted = runs.groupBy("r.key").agg(
             F.collect_list(F.struct("r.start", "r.n", "seed", "content", "copies")).alias("runs"))
-        return rows.select("key", "text").join(wanted, "key").select("text", "runs").mapInArrow(
+        # All columns of the rows, as callers join the same rows to the spans again: so the texts are shuffled once.
+        return rows.join(wanted, "key").mapInArrow(
             lambda b: _cut(b, of_words, length), "seed long, content long, copies long, bytes binary")
 
     found = (
