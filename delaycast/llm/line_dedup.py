@@ -121,9 +121,9 @@ def without_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_co
     places = documents.select(F.col(id_col).alias("id"), key.alias("key"), F.posexplode(F.split(text_col, "\n")).alias("at", "line")).where(
         F.regexp_like("line", F.lit(NOT_BLANK))).withColumn("hash", F.xxhash64("line"))
     first = places.groupBy("hash").agg(F.min(F.struct("id", "at", "key")).alias("first"))
-    places.where(F.length("line") >= min_chars).groupBy("hash").agg(F.min("line").alias("line")).write.parquet(f"{folder}/lines")
-    near = similar_lines(spark.read.parquet(f"{folder}/lines"), edits)
-    near.write.parquet(f"{folder}/near")
+    # Not written: the lines are shuffled by hash once, and every later use of them by hash starts from there.
+    lines = places.where(F.length("line") >= min_chars).groupBy("hash").agg(F.min("line").alias("line"))
+    similar_lines(lines, edits).write.parquet(f"{folder}/near")
     near = spark.read.parquet(f"{folder}/near")
     # The earliest line that each line is like, itself included.
     neighbours = near.unionByName(near.select(F.col("b").alias("a"), F.col("a").alias("b")))
