@@ -87,6 +87,19 @@ def test_counted_stretches_are_the_same(documents, texts, monkeypatch):
     test_repeated_strings(documents, texts)
 
 
+def test_texts_are_shuffled_once(spark):
+    passage = " ".join(f"word{i}" for i in range(60))
+    rows = spark.createDataFrame([(i, f"start{i} {passage} end{i}") for i in range(4)], "doc_id long, text string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cleaned = suffix_dedup.remove_repeated_strings(rows)
+        assert all(r.n_removed for r in cleaned.collect())
+        plan = cleaned._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert re.search(r"ReusedExchange \[key#\d+L, id#\d+L, text#\d+\]", plan)
+
+
 def test_near_duplicates(documents):
     got = {r.doc_id: (r.component_id, r.kept) for r in minhash_dedup.near_duplicate_groups(documents).collect()}
     assert got[0] == (0, True) and got[1] == (0, False) and got[2] == (0, False)
@@ -121,6 +134,14 @@ def test_repeated_lines_leave_the_first(spark):
         1: (f"intro\n{line}", 0), 2: ("short", 1), 3: ("", 2), 4: (None, 0), 5: ("", 0)}
 
 
+def test_lines_are_not_written_to_be_compared(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(line_dedup, "run_folder", lambda spark, name: str(tmp_path))
+    line = "A line that is long enough to be compared with others."
+    rows = spark.createDataFrame([(1, line), (2, line + "!")], "doc_id long, text string")
+    assert [r.n_removed_lines for r in line_dedup.without_repeated_lines(rows).orderBy("doc_id").collect()] == [0, 1]
+    assert os.listdir(tmp_path) == ["near"]
+
+
 def test_short_lines_go_only_if_equal(spark):
     rows = [(1, "Contents\n\nitem 1\n \nContents", "x", 1), (2, "Contents\n\nitem 2\n ", "x", 1), (3, "Contents\n\nitem 1\n \nContents", "x", 1)]
     result = line_dedup.without_repeated_lines(spark.createDataFrame(rows, SCHEMA))
