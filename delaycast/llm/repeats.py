@@ -9,8 +9,8 @@ than stretches, and only runs whose seed occurs twice can hold a repeat.
 The runs of repeated seeds are cut out of their documents, equal ones once, and
 meet by seed in blocks, where a caller's index decides which of their stretches
 repeat. A block holds whole seeds, so seeds with more than ``CROWDED`` runs don't
-go there: their stretches are counted by hash in an aggregate, wherever they
-are. Everything between is a join or an aggregate by seed or document, so no step
+go there: their stretches are counted by hash in aggregates, wherever they
+are, and those of equal parts of runs only once. Everything between is a join or an aggregate by seed or document, so no step
 holds more than one block or one document.
 """
 
@@ -158,29 +158,59 @@ def _search(batches: Iterator[pa.RecordBatch], index: BlockIndex, length: int) -
         ], names=["seed", "content", "from", "to"])
 
 
-def _stretches(batches: Iterator[pa.RecordBatch], of_words: bool, length: int) -> Iterator[pa.RecordBatch]:
-    """The place and hash of every stretch of a content."""
+def _parts(batches: Iterator[pa.RecordBatch], of_words: bool, length: int, seed_length: int) -> Iterator[pa.RecordBatch]:
+    """Each content in parts of neighbouring stretches, with the hash of every stretch.
+
+    Parts are counted from the seed, so equal stretches are in parts of the same
+    number. What all stretches of such a part have in common is its core.
+    """
+    width = max(1, round((length - seed_length + 1) ** 0.5))  # about as many stretches in a part as parts in a content
     for batch in batches:
-        for first, _, data, offsets in text_chunks(batch.column("bytes").cast(pa.large_binary()).cast(pa.large_string(), safe=False)):
+        wanted = batch.column("seed").to_numpy().view(np.uint64)
+        for first, end, data, offsets in text_chunks(batch.column("bytes").cast(pa.large_binary()).cast(pa.large_string(), safe=False)):
             _, _, values, before = units(data, offsets, of_words)
-            at = stretch_starts(before, length)
-            text = np.searchsorted(before, at, side="right") - 1
+            hashes = RunningHash(values)
+            at = np.arange(len(values) - seed_length + 1)
+            found = np.flatnonzero(hashes.of(at, at + seed_length) == np.repeat(wanted[first:end], np.diff(before))[at])
+            # All stretches hold the seed, so it is the first one from the start of the last stretch on.
+            seed = found[np.searchsorted(found, before[1:] - length)]
+            start = stretch_starts(before, length)
+            text = np.searchsorted(before, start, side="right") - 1
+            part = (seed[text] - start) // width
+            head = np.flatnonzero(np.r_[True, (np.diff(part) != 0) | (np.diff(text) != 0)])
+            edges = np.r_[head, len(start)]
+            text, part, begin = text[head], part[head], start[head]
+            core = seed[text] - part * width
             row = pa.array(first + text)
             yield pa.RecordBatch.from_arrays([
                 batch.column("seed").take(row), batch.column("content").take(row), batch.column("copies").take(row),
-                pa.array((at - before[text]).astype(np.int32)), pa.array(RunningHash(values).of(at, at + length).view(np.int64)),
-            ], names=["seed", "content", "copies", "at", "stretch"])
+                pa.array((begin - before[text]).astype(np.int32)),
+                pa.array(hashes.of(core, core - width + 1 + length).view(np.int64)),
+                pa.array(hashes.of(begin, begin + np.diff(edges) + length - 1).view(np.int64)),
+                pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(hashes.of(start, start + length).view(np.int64))),
+            ], names=["seed", "content", "copies", "start", "core", "part", "stretches"])
+
 
+def _counted(contents: DataFrame, of_words: bool, length: int, seed_length: int) -> DataFrame:
+    """``seed, content, from, to`` of repeated stretches, without bringing a seed's contents together.
 
-def _counted(contents: DataFrame, of_words: bool, length: int) -> DataFrame:
-    """``seed, content, from, to`` of repeated stretches, without bringing a seed's contents together."""
-    stretches = contents.mapInArrow(
-        lambda b: _stretches(b, of_words, length), "seed long, content long, copies long, at int, stretch long")
+    Most parts of a passage that many documents share are equal, and most others
+    share their core with none. Only what is left is counted stretch by stretch.
+    """
+    parts = contents.mapInArrow(
+        lambda b: _parts(b, of_words, length, seed_length),
+        "seed long, content long, copies long, start int, core long, part long, stretches array<long>")
+    cores = parts.groupBy("seed", "core").agg(F.sum("copies").alias("n")).where("n > 1").select("seed", "core")
+    alike = parts.join(cores, ["seed", "core"], "left_semi")
+    stretches = alike.groupBy("seed", "part").agg(F.sum("copies").alias("copies"), F.first("stretches").alias("stretches")).select(
+        "seed", "part", "copies", F.posexplode("stretches").alias("at", "stretch"))
     repeated = stretches.groupBy("seed", "stretch").agg(F.sum("copies").alias("n")).where("n > 1").select("seed", "stretch")
-    places = stretches.join(repeated, ["seed", "stretch"], "left_semi").groupBy("seed", "content").agg(F.array_sort(F.collect_set("at")).alias("at"))
+    places = stretches.join(repeated, ["seed", "stretch"], "left_semi").groupBy("seed", "part").agg(F.collect_set("at").alias("places"))
+    whole = alike.join(places, ["seed", "part"]).groupBy("seed", "content").agg(
+        F.array_sort(F.flatten(F.collect_list(F.transform("places", lambda x: x + F.col("start"))))).alias("at"))
     # Neighbouring stretches become one span.
     edges = lambda step: F.filter("at", lambda x, i: F.coalesce(F.get("at", i + step) != x + step, F.lit(True)))
-    return places.select("seed", "content", F.explode(F.arrays_zip(edges(-1).alias("from"), edges(1).alias("to"))).alias("span")).select(
+    return whole.select("seed", "content", F.explode(F.arrays_zip(edges(-1).alias("from"), edges(1).alias("to"))).alias("span")).select(
         "seed", "content", F.col("span.from").alias("from"), (F.col("span.to") + length).alias("to"))
 
 
@@ -215,7 +245,7 @@ def repeated_stretches(rows: DataFrame, index: BlockIndex, of_words: bool, lengt
     found = (
         contents(distinct.where("not crowded")).repartition("seed").sortWithinPartitions("seed")
         .mapInArrow(lambda b: _search(b, index, length), "seed long, content long, `from` int, `to` int")
-    ).unionByName(_counted(contents(distinct.where("crowded")), of_words, length))
+    ).unionByName(_counted(contents(distinct.where("crowded")), of_words, length, seed_length))
     return (
         shared.join(found, ["seed", "content"])
         .groupBy("key")

@@ -9,6 +9,7 @@ import string
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from delaycast.llm import decontamination, license_scan, line_dedup, minhash_dedup, quality_classifier, quality_rules
 from delaycast.llm import repeats as repeats_of
 from delaycast.llm import secret_scan, sentence_pieces, substring_dedup, suffix_dedup
+from delaycast.llm.hashing import BYTE_VALUES, RunningHash
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, key string, gone int"  # two columns whose names the operators use themselves
@@ -87,6 +89,20 @@ def test_counted_stretches_are_the_same(documents, texts, monkeypatch):
     test_repeated_strings(documents, texts)
 
 
+def test_stretches_of_a_common_passage_are_counted_in_parts():
+    passage = "".join(words(200, 2)).encode()[:600]
+    at = 300  # of the seed
+    seed = RunningHash(BYTE_VALUES[np.frombuffer(passage, np.uint8)]).of(np.array([at]), np.array([at + 16])).view(np.int64)[0]
+    # Made-up contexts that differ in one byte near the start.
+    texts = [passage[at - 184: at - 170] + bytes([33 + i]) + passage[at - 169: at + 200] for i in range(90)]
+    rows = pa.record_batch({"seed": pa.array([seed] * 90), "content": pa.array(range(90)), "copies": pa.array([1] * 90), "bytes": pa.array(texts)})
+    parts = pa.Table.from_batches(repeats_of._parts(iter([rows]), False, 200, 16)).to_pylist()
+    assert sum(len(p["stretches"]) for p in parts) == 90 * 185
+    cores = Counter(p["core"] for p in parts)
+    counted = {p["part"]: len(p["stretches"]) for p in parts if cores[p["core"]] > 1}
+    assert sum(counted.values()) < 90 * 185 / 8
+
+
 def test_texts_are_shuffled_once(spark):
     passage = " ".join(f"word{i}" for i in range(60))
     rows = spark.createDataFrame([(i, f"start{i} {passage} end{i}") for i in range(4)], "doc_id long, text string")
