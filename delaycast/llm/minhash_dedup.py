@@ -82,9 +82,19 @@ def _wide_sketches(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[
         ], names=["set", "n", "sketch"])
 
 
+def shared_counts(values: np.ndarray, owner: np.ndarray, n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many values each left and each right set have in common; ``owner`` is the set of each value, of ``n`` sets."""
+    _, column, count = np.unique(values, return_inverse=True, return_counts=True)
+    column_of = np.cumsum(count > 1) - 1
+    common = count[column] > 1
+    holds = np.zeros((n, int((count > 1).sum())), dtype=np.float32)
+    holds[owner[common], column_of[column[common]]] = 1
+    return holds[left] @ holds[right].T
+
+
 def likely_links(values: np.ndarray, m: np.ndarray, n: np.ndarray, least: np.ndarray, component: np.ndarray,
-                 left: np.ndarray, right: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a left and a right set, of different components, whose sketches look similar enough.
+                 left: np.ndarray, right: np.ndarray, met: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a left and a right set, of different components and not ``met`` elsewhere, whose sketches look similar enough.
 
     ``values`` holds the sketches end to end, ``m`` their sizes. One matrix product counts the values that each
     two sketches share. Up to the smaller of both largest values, two sketches hold all of their sets' union,
@@ -92,13 +102,9 @@ def likely_links(values: np.ndarray, m: np.ndarray, n: np.ndarray, least: np.nda
     their links, one to each component is enough.
     """
     owner = np.repeat(np.arange(len(m)), m)
-    _, column, count = np.unique(values, return_inverse=True, return_counts=True)
-    column_of = np.cumsum(count > 1) - 1
-    common = count[column] > 1
-    holds = np.zeros((len(m), int((count > 1).sum())), dtype=np.float32)
-    holds[owner[common], column_of[column[common]]] = 1
-    shared = holds[left] @ holds[right].T
-    i, j = np.nonzero((shared >= least[left][:, None]) & (shared >= least[right]) & (component[left][:, None] != component[right]))
+    shared = shared_counts(values, owner, len(m), left, right)
+    i, j = np.nonzero(
+        (shared >= least[left][:, None]) & (shared >= least[right]) & (component[left][:, None] != component[right]) & ~met)
     shared = shared[i, j]
     i, j = left[i], right[j]
 
@@ -118,11 +124,15 @@ def likely_links(values: np.ndarray, m: np.ndarray, n: np.ndarray, least: np.nda
 
 
 def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Likely links within each block. Sets that are on several lists together are linked in the list of the smallest value only."""
     for table in whole_groups(batches, "block"):
         block, first = table["block"].to_numpy(), table["first"].to_numpy()
         n, least, component, sets = (table[c].to_numpy() for c in ("n", "least", "component", "set"))
         sketch = table["sketch"].combine_chunks()
         offsets, values = sketch.offsets.to_numpy(), sketch.values.to_numpy().view(np.uint32)
+        listed = table["listed"].combine_chunks()
+        on, lists = listed.offsets.to_numpy(), listed.values.to_numpy()
+        own = table["value"].to_numpy()
         edges = np.flatnonzero(np.r_[True, np.diff(block) != 0, True])
         for a, b in zip(edges[:-1], edges[1:]):
             left, right = np.flatnonzero(first[a:b]), np.flatnonzero(~first[a:b])
@@ -131,10 +141,14 @@ def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
                 left, right = np.flatnonzero(code != count.argmax()), left
             if not len(left):
                 continue
-            i, j = likely_links(values[offsets[a]:offsets[b]], np.diff(offsets[a:b + 1]), n[a:b], least[a:b], component[a:b], left, right, percent)
+            other, owner = lists[on[a]:on[b]], np.repeat(np.arange(b - a), np.diff(on[a:b + 1]))
+            smaller = other < own[a]
+            met = shared_counts(other[smaller], owner[smaller], b - a, left, right) > 0
+            i, j = likely_links(
+                values[offsets[a]:offsets[b]], np.diff(offsets[a:b + 1]), n[a:b], least[a:b], component[a:b], left, right, met, percent)
             if len(i):
-                x, y = sets[a:b][i], sets[a:b][j]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], names=["a", "b"])
+                x, y = np.unique(np.sort(np.stack([sets[a:b][i], sets[a:b][j]]), axis=0), axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(x), pa.array(y)], names=["a", "b"])
 
 
 def shared_values(sketches: DataFrame) -> DataFrame:
@@ -225,17 +239,19 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     mixed = entries.groupBy("value").agg(
         F.ceil(F.count("*") / PART).cast("int").alias("parts"), F.min("component").alias("low"), F.max("component").alias("high"),
     ).where("low != high").select("value", "parts")
+    # The upper half of a hash keeps the order and tells values apart well enough for an estimate.
+    upper = lambda v: F.shiftright(v, 32).cast("int")
     blocks = (
         entries.join(mixed, "value").withColumn("part", F.pmod(F.xxhash64("set"), "parts").cast("int"))
         .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("set", "component", F.xxhash64("value", F.least("part", "with"), F.greatest("part", "with")).alias("block"),
+        .select("set", "component", upper("value").alias("value"), F.xxhash64("value", F.least("part", "with"), F.greatest("part", "with")).alias("block"),
                 (F.col("part") <= F.col("with")).alias("first"))
     )
-    # The upper half of a hash keeps the order and tells values apart well enough for an estimate.
     short = spark.read.parquet(f"{folder}/wide").withColumn("m", F.size("sketch")).select(
         "set", "n", least_shared(WIDE_SKETCH, percent).alias("least"),
-        F.transform("sketch", lambda v: F.shiftright(v, 32).cast("int")).alias("sketch"))
-    likely = blocks.join(short, "set").repartition("block").sortWithinPartitions("block").mapInArrow(
+        F.transform("sketch", upper).alias("sketch"))
+    listed = lists.groupBy("set").agg(F.collect_list(upper("value")).alias("listed"))
+    likely = blocks.join(short.join(listed, "set"), "set").repartition("block").sortWithinPartitions("block").mapInArrow(
         lambda b: _compare(b, percent), "a long, b long")
     parts = components_with(likely.distinct(), "more-links")
 

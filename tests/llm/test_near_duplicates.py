@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import re
 
-from delaycast.llm.minhash_dedup import near_duplicate_groups
+import pyarrow as pa
+
+from delaycast.llm.minhash_dedup import _compare, near_duplicate_groups
 
 
 def shingles(text: str | None) -> frozenset:
@@ -63,5 +65,15 @@ def test_rows_that_repeat_or_lack_an_id_keep_their_links(spark):
     assert found(spark, rows) == expected(rows)
 
 
+def test_sets_on_several_lists_are_linked_once():
+    # Two sets of 100 retained values in common meet on the lists of the values 1, 2 and 3.
+    values = list(range(100))
+    rows = pa.Table.from_pylist([
+        {"set": s, "component": s, "value": v, "block": v, "first": True, "n": 100, "least": 75, "sketch": values, "listed": [1, 2, 3]}
+        for v in (1, 2, 3) for s in (7, 8)])
+    rows = rows.set_column(rows.schema.get_field_index("sketch"), "sketch", rows["sketch"].cast(pa.list_(pa.int32())))
+    assert pa.Table.from_batches(_compare(iter(rows.to_batches()), 75)).to_pylist() == [{"a": 7, "b": 8}]
+
+
 def test_empty_table(spark):
     assert found(spark, []) == []
